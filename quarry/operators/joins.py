@@ -22,7 +22,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 def semi_join(big: DataFrame, keys: DataFrame, on: str | list[str], max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``big`` whose key occurs in ``keys``; duplicates of ``big`` kept."""
-    return big.join(bounded_broadcast(keys, max_rows), on, "left_semi")
+    return big.join(bounded_broadcast(keys, max_rows), on, "left_semi").select(*big.columns)
 
 
 def null_safe_anti_join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:

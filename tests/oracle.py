@@ -39,7 +39,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
-        return ("f", float(f"{v:.9g}"))
+        return ("f", float(f"{v:.7g}"))
     if isinstance(v, int):
         return ("d", str(v))
     if isinstance(v, dt.datetime):
