@@ -214,3 +214,30 @@ def client_id_counts(spark, base):
 
 def divisible_id_pairs(spark, base):
     return P.divisible_id_pairs(read_table(spark, base, "id_log"))
+
+
+# Basket mining and learned models
+
+
+def frequent_product_pairs(spark, base):
+    from quarry.plans import mining
+
+    return mining.frequent_product_pairs(_ledger(spark, base), 5, [1000])
+
+
+def frequent_itemsets(spark, base):
+    from quarry.plans import mining
+
+    return mining.frequent_itemsets(_ledger(spark, base), 5, None, [1000])
+
+
+def customer_segments(spark, base):
+    from quarry.plans import mining
+
+    return mining.customer_segments(_ledger(spark, base), _products(spark, base), 4, 42, [1000])
+
+
+def product_recommendations(spark, base):
+    from quarry.plans import mining
+
+    return mining.product_recommendations(_ledger(spark, base), 10, 16, 42, [1000])
