@@ -10,13 +10,13 @@ its own output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from quarry.functions.time import utc_hour
+from quarry.functions.time import archive_file_rank
 from quarry.plans.promotions import LEDGER_OUT, sales_and_gifts
 from quarry.sources.events import judge_event_lines
 from quarry.sources.members import clean_members
@@ -48,44 +48,57 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 # Late-data accounting. Spark's own watermark drops late rows silently; these
-# two jobs must also count what they drop, so each batch applies the same rule
-# itself: W(b) = (largest event time of all earlier batches) - delay, and a row
-# whose window ends at or before W(b) is dropped. Every batch writes its
-# per-window partial counts and its largest event time under its batch id.
+# two jobs must also count what they drop, so they apply the watermark rule
+# themselves, per arriving file: for file f, W(f) = (largest event time of all
+# files that arrived before f) - delay, and a row whose window ends at or
+# before W(f) is dropped. A micro-batch may hold several files; they are
+# ordered by their arrival rank and each gets its own W(f), so the result is
+# the same as delivering one file per batch. Each batch writes its per-window
+# partial counts and the running largest event time under its batch id.
 
 
 class _LateAwareWindows:
-    def __init__(self, root: str, window_micros: int, delay_micros: int, event_col: str, measures):
+    def __init__(self, root, window_micros, delay_micros, event_col, file_col, file_rank, measures):
         self.root = root
         self.window = window_micros
         self.delay = delay_micros
         self.event_col = event_col
+        self.file_col = file_col
+        self.file_rank = file_rank
         self.measures = measures
+        self.known = {}
 
     def largest_event_before(self, spark: SparkSession, batch_id: int):
         """Largest event time of all batches before ``batch_id`` (a running maximum)."""
-        try:
-            row = spark.read.parquet(f"{self.root}/marks/batch_id={batch_id - 1}").first()
-        except AnalysisException:
-            marks = _read_batches(spark, f"{self.root}/marks", "max_event bigint, batch_id bigint")
-            row = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_event").alias("max_event")).first()
-        return None if row is None else row["max_event"]
+        if batch_id - 1 in self.known:
+            return self.known[batch_id - 1]
+        marks = _read_batches(spark, f"{self.root}/marks", "max_event bigint, batch_id bigint")
+        row = marks.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
+        return row[0]["max_event"] if row else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = self.largest_event_before(spark, batch_id)
-        w = None if before is None else before - self.delay
         ev = F.unix_micros(F.col(self.event_col))
+        files = batch.groupBy(self.file_col).agg(F.max(ev).alias("file_max"))
+        earlier = Window.orderBy(self.file_rank(F.col(self.file_col))).rowsBetween(Window.unboundedPreceding, -1)
+        files = files.select(
+            self.file_col,
+            "file_max",
+            F.greatest(F.max("file_max").over(earlier), F.lit(before).cast("bigint")).alias("prior_max"),
+        ).persist()
         start = ev - F.pmod(ev, F.lit(self.window))
-        late = F.lit(False) if w is None else (start + F.lit(self.window) <= F.lit(w))
-        tagged = batch.select("*", start.alias("window_start_us"), late.alias("late"))
-        tagged.persist()
+        late = F.coalesce(start + F.lit(self.window) <= F.col("prior_max") - F.lit(self.delay), F.lit(False))
+        tagged = batch.join(F.broadcast(files.select(self.file_col, "prior_max")), self.file_col)
+        tagged = tagged.select("*", start.alias("window_start_us"), late.alias("late"))
         partial = tagged.groupBy("window_start_us").agg(*self.measures(F.col("late")))
         partial.write.mode("overwrite").parquet(f"{self.root}/partials/batch_id={batch_id}")
-        running = F.greatest(F.max(ev), F.lit(before).cast("bigint"))
-        mark = tagged.agg(running.alias("max_event"))
-        mark.write.mode("overwrite").parquet(f"{self.root}/marks/batch_id={batch_id}")
-        tagged.unpersist()
+        newest = files.agg(F.greatest(F.max("file_max"), F.lit(before).cast("bigint")).alias("max_event")).first()[0]
+        files.unpersist()
+        spark.createDataFrame([(newest,)], "max_event bigint").write.mode("overwrite").parquet(
+            f"{self.root}/marks/batch_id={batch_id}"
+        )
+        self.known[batch_id] = newest
 
 
 def _push_measures(late):
@@ -99,7 +112,7 @@ def _push_measures(late):
 
 
 def stream_hourly_push_counts(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, delay_hours: int = 2, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, delay_hours: int = 2, files_per_batch: int = 24
 ) -> DataFrame:
     """Hourly push and commit counts by event time, late rows dropped and counted.
 
@@ -107,7 +120,9 @@ def stream_hourly_push_counts(
     Returns the final per-window result assembled from the committed batches.
     """
     events = _read(spark, source, REPO_EVENT_SCHEMA, files_per_batch)
-    writer = _LateAwareWindows(sink, _HOUR_MICROS, delay_hours * _HOUR_MICROS, "created_at", _push_measures)
+    writer = _LateAwareWindows(
+        sink, _HOUR_MICROS, delay_hours * _HOUR_MICROS, "created_at", "archive_file", archive_file_rank, _push_measures
+    )
     _run(events.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return hourly_push_result(spark, sink)
 
@@ -138,13 +153,15 @@ def _spend_measures(late):
 
 
 def stream_daily_spend(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, delay_days: int = 3, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, delay_days: int = 3, files_per_batch: int = 8
 ) -> DataFrame:
     """Daily spend by sale date over arriving loads, days closed ``delay_days`` behind."""
     loads = _read(spark, source, LOAD_SCHEMA, files_per_batch)
     sale_day = F.to_timestamp(F.concat(F.col("tx_date"), F.lit(" 00:00:00Z")), "yyyy-MM-dd HH:mm:ssX")
     rows = loads.select("*", sale_day.alias("sale_day"))
-    writer = _LateAwareWindows(sink, _DAY_MICROS, delay_days * _DAY_MICROS, "sale_day", _spend_measures)
+    writer = _LateAwareWindows(
+        sink, _DAY_MICROS, delay_days * _DAY_MICROS, "sale_day", "load_date", lambda c: c, _spend_measures
+    )
     _run(rows.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     parts = spark.read.parquet(f"{sink}/partials")
     agg = parts.groupBy("window_start_us").agg(
