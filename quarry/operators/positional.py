@@ -38,6 +38,32 @@ def with_row_index(
     )
 
 
+def with_group_row_index(
+    df: DataFrame, group: str, order: list[Column], index_col: str = "position", partitions: int | None = None
+) -> DataFrame:
+    """Add a 1-based position of every row within its ``group`` in the order ``order``.
+
+    A window partitioned by the group would sort a hot group (say a third of
+    all rows) in one task. Instead rows are range-partitioned on
+    (group, order), which splits a hot group over several partitions; rows
+    are numbered within each (group, partition) piece, and each piece adds
+    the row count of the same group's earlier pieces -- a small table of one
+    row per piece.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [F.col(group)] + list(order)
+    ranged = df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id())
+    piece = Window.partitionBy(group, "__part").orderBy(*order)
+    numbered = ranged.withColumn("__local", F.row_number().over(piece))
+    sizes = numbered.groupBy(group, "__part").agg(F.max("__local").alias("__rows"))
+    before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    out = numbered.join(offsets, [group, "__part"])
+    return out.withColumn(index_col, (F.col("__offset") + F.col("__local")).cast("long")).drop(
+        "__part", "__local", "__offset"
+    )
+
+
 def zip_by_position(left: DataFrame, right: DataFrame, left_order: list[Column], right_order: list[Column]) -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right``.
 
@@ -66,12 +92,15 @@ def pad_zip_groups(
 
     Returns ``group``, ``position`` (1-based), ``left_value``, ``right_value``
     and ``has_left`` / ``has_right`` flags, so a real null stays distinguishable
-    from padding.
+    from padding. Positions come from :func:`with_group_row_index`, so a hot
+    group does not land in one task.
     """
-    lw = Window.partitionBy(group).orderBy(*left_order)
-    rw = Window.partitionBy(group).orderBy(*right_order)
-    lp = left.select(group, F.row_number().over(lw).cast("long").alias("position"), F.col(value).alias("left_value"), F.lit(True).alias("has_left"))
-    rp = right.select(group, F.row_number().over(rw).cast("long").alias("position"), F.col(value).alias("right_value"), F.lit(True).alias("has_right"))
+    lp = with_group_row_index(left.select(group, value), group, left_order).select(
+        group, "position", F.col(value).alias("left_value"), F.lit(True).alias("has_left")
+    )
+    rp = with_group_row_index(right.select(group, value), group, right_order).select(
+        group, "position", F.col(value).alias("right_value"), F.lit(True).alias("has_right")
+    )
     joined = lp.join(rp, [group, "position"], "full")
     return joined.select(
         group,

@@ -49,6 +49,35 @@ def unsold_products(ledger: DataFrame, products: DataFrame) -> DataFrame:
     return products.join(sold_ids(ledger), "product_id", "left_anti")
 
 
+def unsold_products_by_route(ledger: DataFrame, products: DataFrame, route: str) -> DataFrame:
+    """Unsold catalog products through one of five equivalent join routes.
+
+    ``left`` (left outer join, no match), ``right`` (right outer join with the
+    sides swapped), ``full`` (full outer join, catalog side only), ``anti``
+    (left anti join) and ``cogroup`` (empty sales list). All give the same
+    rows; ``anti`` is the cheapest and is what :func:`unsold_products` uses.
+    """
+    sold = sold_ids(ledger).withColumn("__sold", F.lit(True))
+    cols = ["product_id", "name", "unit_price", "stock"]
+    if route == "left":
+        return products.join(sold, "product_id", "left").where(F.col("__sold").isNull()).select(*cols)
+    if route == "right":
+        return sold.join(products, "product_id", "right").where(F.col("__sold").isNull()).select(*cols)
+    if route == "full":
+        joined = products.withColumn("__listed", F.lit(True)).join(sold, "product_id", "full")
+        return joined.where(F.col("__listed") & F.col("__sold").isNull()).select(*cols)
+    if route == "anti":
+        return unsold_products(ledger, products)
+    if route == "cogroup":
+        grouped = cogroup(
+            products, sold, "product_id", F.struct("name", "unit_price", "stock"), F.col("__sold"), "catalog", "sales"
+        )
+        return grouped.where((F.size("sales") == 0) & (F.size("catalog") > 0)).select(
+            "product_id", F.inline("catalog")
+        )
+    raise ValueError(f"unknown route {route!r}")
+
+
 UNSOLD_PRODUCTS_SQL = """
 SELECT * FROM products p WHERE NOT EXISTS (SELECT 1 FROM purchases s WHERE s.product_id = p.product_id)
 """

@@ -62,3 +62,41 @@ def test_against_sql(spark, sf001, con, fn, sql):
 def test_against_sql_on_odd_rows(spark, data_root, fn, sql):
     odd = f"{data_root}/odd"
     assert_matches_sql(fn(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unsold_routes_agree(spark, data_root, folder):
+    from quarry.session import read_table
+    from tests.oracle import rows_of_spark
+
+    base = f"{data_root}/{folder}"
+    led, prod = read_table(spark, base, "purchases"), read_table(spark, base, "products")
+    results = [rows_of_spark(C.unsold_products_by_route(led, prod, r)) for r in ["left", "right", "full", "anti", "cogroup"]]
+    assert results[0] and all(r == results[0] for r in results)
+
+
+def test_sold_products_by_join_and_cogroup_agree(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quarry.session import read_table
+
+    led, prod = read_table(spark, sf001, "purchases"), read_table(spark, sf001, "products")
+    joined = {r.product_id: r.total_sales for r in C.product_sales_report(led, prod).collect()}
+    grouped = C.product_sales_cogroup(led, prod).where((F.size("catalog") > 0) & (F.size("totals") > 0))
+    assert {r.product_id: r.totals[0] for r in grouped.collect()} == joined
+
+
+def test_reader_round_trip_with_hash_in_values(spark):
+    from quarry.session import scratch_path
+    from quarry.sources.delimited import scan_products, write_hash_records
+
+    # Made-up catalog rows with separators, quotes, padding and a null stock.
+    rows = [(1, "Kite, large", "19.50", 3), (2, 'A "#1" pick', "5.10", None), (3, "  padded  ", "0.99", 0), (4, "ünïcode ✓", "9933.30", 7)]
+    df = spark.createDataFrame(rows, "product_id bigint, name string, unit_price string, stock bigint")
+    from pyspark.sql import functions as F
+
+    df = df.withColumn("unit_price", F.col("unit_price").cast("decimal(18,2)"))
+    path = scratch_path(spark, "t_products")
+    write_hash_records(df, path)
+    back = sorted(tuple(r) for r in scan_products(spark, path).collect())
+    assert back == sorted(tuple(r) for r in df.collect())

@@ -103,3 +103,19 @@ def test_id_tokens_and_divisors(spark):
     distinct = {0, 3, 5, 6, 7, 12}
     want = {(a, b) for a in distinct for b in distinct if a != b and b != 0 and a % b == 0}
     assert pairs == want
+
+
+def test_group_row_index_splits_hot_group(spark):
+    from quarry.operators.positional import with_group_row_index
+
+    # One group holds most rows; positions must still be 1..n per group.
+    rows = [(0, i) for i in range(3000)] + [(g, i) for g in range(1, 40) for i in range(g)]
+    df = spark.createDataFrame(rows, "g int, v int").repartition(5)
+    out = with_group_row_index(df, "g", [F.col("v").desc()], "pos", partitions=8).collect()
+    by = {}
+    for r in out:
+        by.setdefault(r.g, []).append((r.pos, r.v))
+    for g, items in by.items():
+        items.sort()
+        assert [p for p, _ in items] == list(range(1, len(items) + 1))
+        assert [v for _, v in items] == sorted((v for _, v in items), reverse=True)
