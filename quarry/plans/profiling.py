@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import histogram_equal_width
+from quarry.session import shared_dir
 
 
 def keyword_line_report(lines: DataFrame, keyword: str = "license", column: str = "line") -> DataFrame:
@@ -110,7 +111,10 @@ def divisible_id_pairs(log: DataFrame, column: str = "line", max_small: int = 10
     * 0 divides nothing, and is the dividend of every other non-zero id.
     """
     spark = log.sparkSession
-    ids = client_ids(log, column).distinct()
+    shared_dir(spark)
+    # The distinct ids feed four branches; checkpoint them once so the log is
+    # parsed a single time and the branches start from stored data.
+    ids = client_ids(log, column).distinct().checkpoint()
     n, hi, has_zero = ids.agg(
         F.count(F.lit(1)), F.max("id"), F.max(F.col("id") == 0)
     ).first()
