@@ -366,3 +366,32 @@ def approx_distinct_actors_per_hour(events: DataFrame, rsd: float = 0.01) -> Dat
     return events.groupBy(utc_hour(F.col("created_at")).alias("hour")).agg(
         F.approx_count_distinct(F.col("actor.id"), rsd).cast("double").alias("actors_est")
     )
+
+
+def redelivered_events(events: DataFrame) -> DataFrame:
+    """Events found in more than one archive file: first and last file and the gap.
+
+    Copies inside one file are not re-deliveries. ``hours_between`` is the
+    distance between the first and last file's start hour.
+    """
+    rank = archive_file_rank(F.col("archive_file"))
+    per_event = events.groupBy("event_id").agg(
+        F.count_distinct("archive_file").alias("files"),
+        F.min_by("archive_file", rank).alias("first_file"),
+        F.max_by("archive_file", rank).alias("last_file"),
+        (F.max(rank) - F.min(rank)).cast("bigint").alias("hours_between"),
+    )
+    return per_event.where(F.col("files") > 1)
+
+
+REDELIVERED_EVENTS_SQL = """
+WITH r AS (
+  SELECT event_id, archive_file,
+         epoch(CAST(regexp_extract(archive_file, '^(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)) / 3600
+           + CAST(regexp_extract(archive_file, '^\\d{4}-\\d{2}-\\d{2}-(\\d+)', 1) AS INTEGER) AS rk
+  FROM repo_events
+)
+SELECT event_id, count(DISTINCT archive_file)::BIGINT AS files, arg_min(archive_file, rk) AS first_file,
+       arg_max(archive_file, rk) AS last_file, (max(rk) - min(rk))::BIGINT AS hours_between
+FROM r GROUP BY 1 HAVING count(DISTINCT archive_file) > 1
+"""

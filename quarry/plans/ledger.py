@@ -235,3 +235,32 @@ SELECT coalesce(l.product_id, r.product_id) AS product_id, coalesce(l.position,
        l.position IS NOT NULL AS has_jan, r.position IS NOT NULL AS has_feb
 FROM l FULL JOIN r ON l.product_id = r.product_id AND l.position = r.position
 """
+
+
+def late_load_report(ledger: DataFrame) -> DataFrame:
+    """Per load date (UTC date of loaded_at): rows, rows of older sales, largest delay.
+
+    A row is late when its sale date is more than one day before its load
+    date (the ledger is normally loaded early the next day).
+    """
+    from quarry.functions.time import utc_date
+
+    load = utc_date(F.col("loaded_at"))
+    delay = F.datediff(load, F.to_date("tx_date", "yyyy-MM-dd"))
+    return (
+        ledger.select(load.alias("load_date"), delay.alias("delay"))
+        .groupBy("load_date")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("delay") > 1).alias("late_rows"),
+            F.max("delay").alias("max_delay_days"),
+        )
+    )
+
+
+LATE_LOAD_REPORT_SQL = """
+SELECT (loaded_at AT TIME ZONE 'UTC')::DATE AS load_date, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE (loaded_at AT TIME ZONE 'UTC')::DATE - strptime(tx_date, '%Y-%m-%d')::DATE > 1)::BIGINT AS late_rows,
+       max((loaded_at AT TIME ZONE 'UTC')::DATE - strptime(tx_date, '%Y-%m-%d')::DATE)::INTEGER AS max_delay_days
+FROM purchases GROUP BY 1
+"""

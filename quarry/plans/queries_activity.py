@@ -78,3 +78,7 @@ def approx_top_actors(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_actors_per_hour(spark: SparkSession, base: str) -> DataFrame:
     return A.approx_distinct_actors_per_hour(_events(spark, base))
+
+
+def redelivered_events(spark: SparkSession, base: str) -> DataFrame:
+    return A.redelivered_events(_events(spark, base))

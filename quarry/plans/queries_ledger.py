@@ -241,3 +241,13 @@ def product_recommendations(spark, base):
     from quarry.plans import mining
 
     return mining.product_recommendations(_ledger(spark, base), 10, 16, 42, [1000])
+
+
+def basket_lift(spark, base):
+    from quarry.plans import mining
+
+    return mining.basket_lift(_ledger(spark, base), 5, [1000])
+
+
+def late_load_report(spark, base):
+    return L.late_load_report(_ledger(spark, base))

@@ -100,3 +100,15 @@ def test_reader_round_trip_with_hash_in_values(spark):
     write_hash_records(df, path)
     back = sorted(tuple(r) for r in scan_products(spark, path).collect())
     assert back == sorted(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_added_reports_against_sql(spark, data_root, folder):
+    from quarry.plans import activity, mining
+    from quarry.plans import queries_activity as QA
+
+    base = f"{data_root}/{folder}"
+    con = duck(base)
+    assert_matches_sql(Q.basket_lift(spark, base), con, mining.BASKET_LIFT_SQL)
+    assert_matches_sql(Q.late_load_report(spark, base), con, L.LATE_LOAD_REPORT_SQL)
+    assert_matches_sql(QA.redelivered_events(spark, base), con, activity.REDELIVERED_EVENTS_SQL)
