@@ -38,6 +38,29 @@ def with_row_index(
     )
 
 
+def with_running_total(
+    df: DataFrame, order: list[Column], weight: str, out_col: str, partitions: int | None = None
+) -> DataFrame:
+    """Add the sum of ``weight`` over all rows before each row in the order ``order``.
+
+    The ordering should be unique (for example one row per distinct value
+    with its multiplicity as the weight). Rows are range-partitioned, summed
+    within each partition, and each partition adds the totals of the earlier
+    ones from a one-row-per-partition table.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    inside = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    totals = local.groupBy("__part").agg(F.sum(weight).alias("__total"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__part", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
+    out = local.join(F.broadcast(offsets), "__part")
+    return out.withColumn(out_col, (F.col("__offset") + F.col("__local")).cast("long")).drop(
+        "__part", "__local", "__offset"
+    )
+
+
 def with_group_row_index(
     df: DataFrame, group: str, order: list[Column], index_col: str = "position", partitions: int | None = None
 ) -> DataFrame:

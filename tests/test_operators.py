@@ -119,3 +119,23 @@ def test_group_row_index_splits_hot_group(spark):
         items.sort()
         assert [p for p, _ in items] == list(range(1, len(items) + 1))
         assert [v for _, v in items] == sorted((v for _, v in items), reverse=True)
+
+
+def test_verify_copy_counts_mismatched_positions(spark):
+    from quarry.plans.publish import verify_copy_by_position
+
+    # Made-up tables: many identical copies, a null, and one changed value.
+    a = spark.createDataFrame([(1, "x")] * 50 + [(2, None), (3, "y"), (4, "z")], "k int, v string")
+    b = spark.createDataFrame([(1, "x")] * 50 + [(2, None), (3, "Y"), (4, "z")], "k int, v string")
+    assert tuple(verify_copy_by_position(a, a).first()) == (53, 0)
+    assert tuple(verify_copy_by_position(a, b).first()) == (53, 1)
+
+    def brute(x, y):
+        def key(r):
+            return tuple((v is not None, v) for v in r)
+        xs, ys = sorted(map(tuple, x.collect()), key=key), sorted(map(tuple, y.collect()), key=key)
+        return sum(1 for p, q in zip(xs, ys) if p != q)
+
+    # A shifted copy: one row replaced by a smaller one moves many positions.
+    c = spark.createDataFrame([(0, "a")] + [(1, "x")] * 50 + [(2, None), (3, "y")], "k int, v string")
+    assert verify_copy_by_position(a, c).first().mismatches == brute(a, c)
