@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned_by(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` with one folder per value of ``column``."""
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    """Write ``df`` with one folder per value of ``column``.
+
+    The ``rebalance`` hint shuffles rows by ``column`` so each folder gets
+    few files instead of one per input task, and lets adaptive execution
+    split a value that holds a large share of the rows over several tasks.
+    """
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def partition_profile(spark: SparkSession, path: str, column: str, schema=None) -> DataFrame:
