@@ -154,3 +154,16 @@ d AS (SELECT DISTINCT id FROM valid WHERE regexp_matches(token, '^[0-9]+$') AND
 SELECT a.id AS dividend, b.id AS divisor FROM d a JOIN d b
 ON a.id <> b.id AND b.id <> 0 AND a.id % b.id = 0
 """
+
+
+ID_HISTOGRAM_EQUAL_WIDTH_SQL = f"""
+WITH {_IDS_SQL},
+good AS (SELECT id::DOUBLE AS v FROM valid WHERE regexp_matches(token, '^[0-9]+$') AND id IS NOT NULL),
+b AS (SELECT min(v) AS lo, max(v) AS hi, CASE WHEN min(v) = max(v) THEN 1 ELSE 3 END AS nb FROM good),
+edges AS (SELECT i AS bucket, lo + i * ((hi - lo) / nb) AS lower,
+                 CASE WHEN i = nb - 1 THEN hi ELSE lo + (i + 1) * ((hi - lo) / nb) END AS upper, nb
+          FROM b, range(0, 3) r(i) WHERE i < nb AND lo IS NOT NULL)
+SELECT e.bucket::INTEGER AS bucket, e.lower, e.upper,
+       (SELECT count(*) FROM good g WHERE g.v >= e.lower AND (g.v < e.upper OR e.bucket = e.nb - 1))::BIGINT AS count
+FROM edges e
+"""

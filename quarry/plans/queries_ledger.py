@@ -251,3 +251,25 @@ def basket_lift(spark, base):
 
 def late_load_report(spark, base):
     return L.late_load_report(_ledger(spark, base))
+
+
+SAMPLE_FRACTION_REPLACE_SQL = """
+WITH c AS (
+  SELECT customer_id, ('0x' || left(md5('42:' || customer_id::VARCHAR), 8))::UBIGINT::DOUBLE / 4294967296.0 AS u
+  FROM (SELECT DISTINCT customer_id FROM purchases)
+), terms AS (
+  SELECT k, exp(-0.75) * pow(0.75, k) / factorial(k::INTEGER)::DOUBLE AS p FROM range(0, 25) t(k)
+), cdf AS (
+  SELECT k, sum(p) OVER (ORDER BY k) AS f FROM terms
+), copies AS (
+  SELECT customer_id, (SELECT count(*) FROM cdf WHERE cdf.f <= c.u) AS k FROM c
+)
+SELECT customer_id FROM copies, range(0, 25) r(i) WHERE r.i < copies.k
+"""
+
+BATCH_ROWS_SQL = """
+WITH d AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS i FROM (SELECT DISTINCT customer_id FROM purchases)),
+n AS (SELECT count(*) AS n FROM d)
+SELECT floor(((i + 1) * 30 - 1) / n)::INTEGER AS batch_id, list_sort(list(customer_id)) AS customer_ids, count(*)::BIGINT AS size
+FROM d, n GROUP BY 1
+"""

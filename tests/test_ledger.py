@@ -112,3 +112,28 @@ def test_added_reports_against_sql(spark, data_root, folder):
     assert_matches_sql(Q.basket_lift(spark, base), con, mining.BASKET_LIFT_SQL)
     assert_matches_sql(Q.late_load_report(spark, base), con, L.LATE_LOAD_REPORT_SQL)
     assert_matches_sql(QA.redelivered_events(spark, base), con, activity.REDELIVERED_EVENTS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_sql(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    con = duck(base)
+    assert_matches_sql(Q.sample_fraction_replace(spark, base), con, Q.SAMPLE_FRACTION_REPLACE_SQL)
+    assert_matches_sql(Q.batch_rows(spark, base), con, Q.BATCH_ROWS_SQL)
+    assert_matches_sql(Q.id_histogram_equal_width(spark, base), con, P.ID_HISTOGRAM_EQUAL_WIDTH_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_ledger_queries(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    con = duck(base)
+    exact = dict(con.execute("SELECT tx_date, count(DISTINCT customer_id) FROM purchases GROUP BY 1").fetchall())
+    got = {r.tx_date: r.customers_est for r in Q.approx_distinct_customers(spark, base).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - n) <= 0.05 * n for d, n in exact.items())
+    values = sorted(float(v) for (v,) in con.execute("SELECT amount FROM purchases WHERE amount IS NOT NULL").fetchall())
+    n = len(values)
+    for r in Q.approx_amount_quantiles(spark, base).collect():
+        below = sum(1 for v in values if v < r.value)
+        at_or_below = sum(1 for v in values if v <= r.value)
+        assert below <= (r.quantile + 0.01) * n and at_or_below >= (r.quantile - 0.01) * n
