@@ -53,6 +53,7 @@ def histogram_edges(df: DataFrame, value: str, edges: list, edge_type: str = "do
         ]
     )
     table = spark.createDataFrame([(i, conv(edges[i]), conv(edges[i + 1])) for i in range(last + 1)], schema)
+    # ``counts`` has at most one row per bucket.
     return table.join(F.broadcast(counts), "bucket", "left").select(
         "bucket", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )
@@ -82,6 +83,7 @@ def histogram_equal_width(df: DataFrame, value: str, n: int) -> DataFrame:
     counts = vals.groupBy(bucket.alias("bucket")).count()
     bounds = [(i, lo + i * width, hi if i == nb - 1 else lo + (i + 1) * width) for i in range(nb)]
     table = spark.createDataFrame(bounds, "bucket int, lower double, upper double")
+    # ``counts`` has at most one row per bucket.
     return table.join(F.broadcast(counts), "bucket", "left").select(
         "bucket", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )

@@ -32,6 +32,7 @@ def with_row_index(
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    # ``offsets`` has one row per range partition.
     indexed = tagged.join(F.broadcast(offsets), "__part")
     return indexed.withColumn(index_col, F.col("__offset") + F.col("__local")).drop(
         "__mid", "__part", "__local", "__offset"
@@ -55,6 +56,7 @@ def with_running_total(
     totals = local.groupBy("__part").agg(F.sum(weight).alias("__total"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__part", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
+    # ``offsets`` has one row per range partition.
     out = local.join(F.broadcast(offsets), "__part")
     return out.withColumn(out_col, (F.col("__offset") + F.col("__local")).cast("long")).drop(
         "__part", "__local", "__offset"

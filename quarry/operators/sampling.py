@@ -68,4 +68,5 @@ def sample_exact_replace(keys: DataFrame, key: str, n: int, seed: int) -> DataFr
         return keys.sparkSession.createDataFrame([], f"draw bigint, {key} {keys.schema[key].dataType.simpleString()}")
     indexed = with_row_index(keys, [F.col(key)], "position")
     picks = draw_positions(keys.sparkSession, n, population, seed)
+    # ``picks`` has exactly n rows, the number of draws asked for.
     return indexed.join(F.broadcast(picks), "position").select("draw", key)

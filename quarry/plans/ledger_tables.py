@@ -74,6 +74,7 @@ def read_loaded_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The ledger table restricted to committed loads."""
     done = _commits(spark, root)
     data = spark.read.parquet(f"{root}/ledger")
+    # The commit record holds one row per loaded day, a small bounded side.
     return data.join(F.broadcast(done.select("load_date").distinct()), "load_date", "left_semi").select(
         "tx_date", "tx_time", "customer_id", "product_id", "quantity", "amount", "loaded_at", "load_date"
     )

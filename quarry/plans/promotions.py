@@ -148,6 +148,7 @@ SELECT * FROM (SELECT '2015-03-30', '11:59 PM', customer_id, 63::BIGINT, 1.0::DO
 def most_frequent_customer(ledger: DataFrame, rules: PromotionRules = DEFAULT_RULES) -> DataFrame:
     """The most frequent customer's rows, each with that customer's row count."""
     winner = most_frequent(ledger, rules)
+    # ``winner`` is one row (a top-1), so broadcasting it is bounded.
     return ledger.join(F.broadcast(winner), "customer_id").select(
         "customer_id", "tx_count", "tx_date", "tx_time", "product_id", "quantity", "amount"
     )

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.time import archive_file_rank
+from quarry.operators.joins import bounded_broadcast
 from quarry.plans.promotions import LEDGER_OUT, sales_and_gifts
 from quarry.sources.events import judge_event_lines
 from quarry.sources.members import clean_members
@@ -89,6 +90,7 @@ class _LateAwareWindows:
         ).persist()
         start = ev - F.pmod(ev, F.lit(self.window))
         late = F.coalesce(start + F.lit(self.window) <= F.col("prior_max") - F.lit(self.delay), F.lit(False))
+        # One row per file of this batch (at most maxFilesPerTrigger rows).
         tagged = batch.join(F.broadcast(files.select(self.file_col, "prior_max")), self.file_col)
         tagged = tagged.select("*", start.alias("window_start_us"), late.alias("late"))
         partial = tagged.groupBy("window_start_us").agg(*self.measures(F.col("late")))
@@ -179,10 +181,11 @@ def stream_member_push_totals(
     """Running member push leaderboard, rewritten complete after every batch.
 
     A streaming aggregation in complete mode keeps the per-login counts in
-    Spark's state store; the roster is a static, broadcast side of a
-    stream-static semi join. Each batch's full ranking replaces the sink.
+    Spark's state store; the roster is the static side of a stream-static
+    semi join, broadcast when its size is within the checked bound. Each
+    batch's full ranking replaces the sink.
     """
-    roster = F.broadcast(clean_members(members))
+    roster = bounded_broadcast(clean_members(members))
     pushes = (
         _read(spark, source, REPO_EVENT_SCHEMA, files_per_batch)
         .where(F.col("type") == F.lit("PushEvent"))
