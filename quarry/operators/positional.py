@@ -10,9 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
+def _pin(df: DataFrame) -> DataFrame:
+    """Materialize partition-dependent tags once, in the shared checkpoint folder.
+
+    Range bounds are sampled when the exchange runs, and partition ids and
+    record numbers depend on them; a second evaluation (another branch of
+    the plan, or a recomputation after a lost executor) could tag rows
+    differently. A reliable checkpoint fixes the tags for every later use.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_row_index(
     df: DataFrame, order: list[Column], index_col: str = "row_index", partitions: int | None = None
 ) -> DataFrame:
@@ -20,14 +34,18 @@ def with_row_index(
 
     Rows equal in every ordering column land in the same range partition,
     so ties are numbered consecutively (in no particular order among them).
+    The tagged rows are checkpointed once, so the counts and the numbering
+    come from the same assignment.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("__mid", mid).select(
-        "*",
-        F.shiftright(F.col("__mid"), _LOCAL_BITS).alias("__part"),
-        F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("__local"),
+    tagged = _pin(
+        ranged.withColumn("__mid", mid).select(
+            "*",
+            F.shiftright(F.col("__mid"), _LOCAL_BITS).alias("__part"),
+            F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("__local"),
+        )
     )
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
@@ -50,7 +68,7 @@ def with_running_total(
     ones from a one-row-per-partition table.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    ranged = _pin(df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()))
     inside = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
     totals = local.groupBy("__part").agg(F.sum(weight).alias("__total"))
@@ -77,7 +95,7 @@ def with_group_row_index(
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [F.col(group)] + list(order)
-    ranged = df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id())
+    ranged = _pin(df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id()))
     piece = Window.partitionBy(group, "__part").orderBy(*order)
     numbered = ranged.withColumn("__local", F.row_number().over(piece))
     sizes = numbered.groupBy(group, "__part").agg(F.max("__local").alias("__rows"))

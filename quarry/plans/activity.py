@@ -395,3 +395,65 @@ SELECT event_id, count(DISTINCT archive_file)::BIGINT AS files, arg_min(archive_
        arg_max(archive_file, rk) AS last_file, (max(rk) - min(rk))::BIGINT AS hours_between
 FROM r GROUP BY 1 HAVING count(DISTINCT archive_file) > 1
 """
+
+
+def actor_sessions(events: DataFrame, gap_minutes: int = 30, piece_hours: int = 1) -> DataFrame:
+    """Bursts of activity per account: a new session starts after an idle gap.
+
+    Events are taken once per event_id; per login they are ordered by
+    created_at (then event_id), and an event more than ``gap_minutes`` after
+    the previous one of the same login opens a new session. One row per
+    (login, session): session number (1-based), start, end, events, pushes.
+
+    A window partitioned by login would give the automation account's share
+    of the archive to one task. Instead each login's events are cut into
+    pieces of ``piece_hours`` of event time -- a key computed from the data,
+    so the cut is the same in every branch and on every recomputation. Gaps
+    are found inside each piece, a piece's first event looks at the previous
+    piece's last time, and session numbers continue across pieces through
+    per-piece counts (small tables of one row per login and piece).
+    """
+    gap = F.lit(gap_minutes * 60_000_000)
+    width = F.lit(piece_hours * 3_600_000_000)
+    ev = (
+        events.where(F.col("actor.login").isNotNull())
+        .select(F.col("actor.login").alias("login"), "event_id", "created_at", "type")
+        .distinct()
+        .withColumn("t", F.unix_micros("created_at"))
+        .withColumn("piece", F.floor(F.col("t") / width))
+    )
+    in_piece = Window.partitionBy("login", "piece").orderBy("t", "event_id")
+    x = ev.withColumn("prev_t", F.lag("t").over(in_piece)).withColumn("pos", F.row_number().over(in_piece))
+    by_piece = Window.partitionBy("login").orderBy("piece")
+    pieces = x.groupBy("login", "piece").agg(F.max("t").alias("last_t"))
+    pieces = pieces.withColumn("carry_t", F.lag("last_t").over(by_piece))
+    x = x.join(pieces.select("login", "piece", "carry_t"), ["login", "piece"])
+    prev = F.when(F.col("pos") == 1, F.col("carry_t")).otherwise(F.col("prev_t"))
+    x = x.withColumn("opens", (prev.isNull() | (F.col("t") - prev > gap)).cast("long"))
+    x = x.withColumn("local_session", F.sum("opens").over(in_piece.rowsBetween(Window.unboundedPreceding, 0)))
+    opened = x.groupBy("login", "piece").agg(F.sum("opens").alias("opened"))
+    earlier = by_piece.rowsBetween(Window.unboundedPreceding, -1)
+    opened = opened.select("login", "piece", F.coalesce(F.sum("opened").over(earlier), F.lit(0)).alias("before"))
+    x = x.join(opened, ["login", "piece"]).withColumn("session", F.col("before") + F.col("local_session"))
+    return x.groupBy("login", "session").agg(
+        F.min("created_at").alias("session_start"),
+        F.max("created_at").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("type") == F.lit(PUSH)).alias("pushes"),
+    )
+
+
+ACTOR_SESSIONS_SQL = """
+WITH a AS (
+  SELECT DISTINCT actor.login AS login, event_id, created_at, type FROM repo_events WHERE actor.login IS NOT NULL
+), g AS (
+  SELECT *, lag(created_at) OVER (PARTITION BY login ORDER BY created_at, event_id) AS prev FROM a
+), s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(created_at) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY login ORDER BY created_at, event_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM g
+)
+SELECT login, session::BIGINT AS session, min(created_at) AS session_start, max(created_at) AS session_end,
+       count(*)::BIGINT AS events, count(*) FILTER (WHERE type = 'PushEvent')::BIGINT AS pushes
+FROM s GROUP BY 1, 2
+"""

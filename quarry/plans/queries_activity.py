@@ -82,3 +82,7 @@ def approx_distinct_actors_per_hour(spark: SparkSession, base: str) -> DataFrame
 
 def redelivered_events(spark: SparkSession, base: str) -> DataFrame:
     return A.redelivered_events(_events(spark, base))
+
+
+def actor_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return A.actor_sessions(_events(spark, base), 30)
