@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from quarry.functions.time import archive_file_rank
 from quarry.operators.joins import bounded_broadcast
 from quarry.plans.promotions import LEDGER_OUT, sales_and_gifts
-from quarry.sources.events import judge_event_lines
+from quarry.sources.events import classify_event_lines
 from quarry.sources.members import clean_members
 from quarry.sources.schemas import EVENT_ROW_SCHEMA, LEDGER_SCHEMA, REPO_EVENT_SCHEMA
 
@@ -258,9 +258,9 @@ def stream_ingest_event_lines(
     committed batches are visible. Returns the typed good rows.
     """
     lines = _read(spark, source, EVENT_LINE_SCHEMA, files_per_batch)
-    judged = judge_event_lines(lines)
+    classified = classify_event_lines(lines)
     status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
-    out = judged.select(
+    out = classified.select(
         *EVENT_ROW_SCHEMA.fieldNames(), F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason", status.alias("status")
     )
     query = (
