@@ -7,10 +7,8 @@ before any shuffle. The roster is joined as a size-checked broadcast.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.time import archive_file_rank, archive_file_start, utc_date, utc_hour
 from quarry.operators.joins import bounded_broadcast, semi_join
@@ -301,23 +299,18 @@ def register_membership_function(
 ) -> str:
     """Register ``name(login) -> boolean`` for SQL: true for an exact roster login.
 
-    The cleaned roster is size-checked and shipped to executors once as a
-    broadcast set; the function is an Arrow-batched pandas UDF, so SQL text
-    such as ``WHERE is_member(actor.login)`` can use it. Null gives false.
+    The function is a SQL function over a temporary view of the cleaned
+    roster (``<name>_roster``), so SQL text such as
+    ``WHERE is_member(actor.login)`` is planned by Catalyst as a semi join --
+    no Python runs per row. The view carries a broadcast hint when the roster
+    is within ``max_rows``. Null, and any login not on the roster, give false.
     """
-    roster = clean_members(members)
-    n = roster.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"roster has more than {max_rows} logins; join it instead of broadcasting")
-    logins = frozenset(r.login for r in roster.toLocalIterator())
-    shared = spark.sparkContext.broadcast(logins)
-
-    @F.pandas_udf(T.BooleanType())
-    def member_test(login: pd.Series) -> pd.Series:
-        known = shared.value
-        return login.map(lambda x: x in known if isinstance(x, str) else False).astype(bool)
-
-    spark.udf.register(name, member_test)
+    view = f"{name}_roster"
+    bounded_broadcast(clean_members(members), max_rows).createOrReplaceTempView(view)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(login STRING) RETURNS BOOLEAN "
+        f"RETURN EXISTS (SELECT 1 FROM {view} r WHERE r.login = {name}.login)"
+    )
     return name
 
 
