@@ -50,57 +50,67 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # Late-data accounting. Spark's own watermark drops late rows silently; these
 # two jobs must also count what they drop, so they apply the watermark rule
-# themselves, per arriving file: for file f, W(f) = (largest event time of all
-# files that arrived before f) - delay, and a row whose window ends at or
-# before W(f) is dropped. A micro-batch may hold several files; they are
-# ordered by their arrival rank and each gets its own W(f), so the result is
-# the same as delivering one file per batch. Each batch writes its per-window
-# partial counts and the running largest event time under its batch id.
+# themselves, per arriving unit (an archive hour, a daily load): for unit u,
+# W(u) = (largest event time of all units ranked before u) - delay, and a row
+# whose window ends at or before W(u) is dropped. A micro-batch may hold
+# several units, and one unit may span several files and batches; W(u) only
+# looks at strictly earlier units, so the result is the same however files
+# are grouped into batches. Each batch writes its per-window partial counts
+# and the largest event time of each unit it saw (its marks) under its batch
+# id; the marks of earlier batches are small (one row per unit).
 
 
 class _LateAwareWindows:
-    def __init__(self, root, window_micros, delay_micros, event_col, file_col, file_rank, measures):
+    def __init__(self, root, window_micros, delay_micros, event_col, unit_col, unit_rank, measures):
         self.root = root
         self.window = window_micros
         self.delay = delay_micros
         self.event_col = event_col
-        self.file_col = file_col
-        self.file_rank = file_rank
+        self.unit_col = unit_col
+        self.unit_rank = unit_rank
         self.measures = measures
-        self.known = {}
+        self.marks = None
+        self.marks_upto = None
 
-    def largest_event_before(self, spark: SparkSession, batch_id: int):
-        """Largest event time of all batches before ``batch_id`` (a running maximum)."""
-        if batch_id - 1 in self.known:
-            return self.known[batch_id - 1]
-        marks = _read_batches(spark, f"{self.root}/marks", "max_event bigint, batch_id bigint")
-        row = marks.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
-        return row[0]["max_event"] if row else None
+    def earlier_marks(self, spark: SparkSession, batch_id: int) -> list[tuple[int, int]]:
+        """(unit rank, largest event time) of every unit seen before ``batch_id``."""
+        if self.marks is None or self.marks_upto != batch_id - 1:
+            stored = _read_batches(spark, f"{self.root}/marks", "unit_rank bigint, unit_max bigint, batch_id bigint")
+            rows = stored.where(F.col("batch_id") < batch_id).groupBy("unit_rank").agg(F.max("unit_max")).collect()
+            self.marks = [(r[0], r[1]) for r in rows]
+        return self.marks
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = self.largest_event_before(spark, batch_id)
+        earlier = self.earlier_marks(spark, batch_id)
         ev = F.unix_micros(F.col(self.event_col))
-        files = batch.groupBy(self.file_col).agg(F.max(ev).alias("file_max"))
-        earlier = Window.orderBy(self.file_rank(F.col(self.file_col))).rowsBetween(Window.unboundedPreceding, -1)
-        files = files.select(
-            self.file_col,
-            "file_max",
-            F.greatest(F.max("file_max").over(earlier), F.lit(before).cast("bigint")).alias("prior_max"),
-        ).persist()
+        rank = self.unit_rank(F.col(self.unit_col)).cast("bigint")
+        units = batch.groupBy(self.unit_col).agg(F.max(ev).alias("unit_max")).select(
+            self.unit_col, rank.alias("unit_rank"), "unit_max"
+        )
+        units = units.persist()
+        seen = spark.createDataFrame(earlier, "unit_rank bigint, unit_max bigint")
+        ranked = units.select(F.lit(True).alias("current"), self.unit_col, "unit_rank", "unit_max").unionByName(
+            seen.select(F.lit(False).alias("current"), F.lit(None).cast("string").alias(self.unit_col), "unit_rank", "unit_max")
+        )
+        before = Window.orderBy("unit_rank").rangeBetween(Window.unboundedPreceding, -1)
+        prior = ranked.select("current", self.unit_col, F.max("unit_max").over(before).alias("prior_max")).where("current")
         start = ev - F.pmod(ev, F.lit(self.window))
         late = F.coalesce(start + F.lit(self.window) <= F.col("prior_max") - F.lit(self.delay), F.lit(False))
-        # One row per file of this batch (at most maxFilesPerTrigger rows).
-        tagged = batch.join(F.broadcast(files.select(self.file_col, "prior_max")), self.file_col)
+        # One row per unit of this batch (at most maxFilesPerTrigger rows).
+        tagged = batch.join(F.broadcast(prior.select(self.unit_col, "prior_max")), self.unit_col)
         tagged = tagged.select("*", start.alias("window_start_us"), late.alias("late"))
         partial = tagged.groupBy("window_start_us").agg(*self.measures(F.col("late")))
         partial.write.mode("overwrite").parquet(f"{self.root}/partials/batch_id={batch_id}")
-        newest = files.agg(F.greatest(F.max("file_max"), F.lit(before).cast("bigint")).alias("max_event")).first()[0]
-        files.unpersist()
-        spark.createDataFrame([(newest,)], "max_event bigint").write.mode("overwrite").parquet(
+        mine = [(r.unit_rank, r.unit_max) for r in units.select("unit_rank", "unit_max").collect()]
+        units.unpersist()
+        spark.createDataFrame(mine, "unit_rank bigint, unit_max bigint").write.mode("overwrite").parquet(
             f"{self.root}/marks/batch_id={batch_id}"
         )
-        self.known[batch_id] = newest
+        merged = dict(earlier)
+        for r, m in mine:
+            merged[r] = m if r not in merged else max(merged[r], m)
+        self.marks, self.marks_upto = sorted(merged.items()), batch_id
 
 
 def _push_measures(late):
@@ -145,6 +155,11 @@ def hourly_push_result(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+def _load_rank(load_date):
+    """Day number of a 'yyyy-MM-dd' load date."""
+    return F.unix_date(F.to_date(load_date, "yyyy-MM-dd"))
+
+
 def _spend_measures(late):
     kept = ~late
     return [
@@ -162,7 +177,7 @@ def stream_daily_spend(
     sale_day = F.to_timestamp(F.concat(F.col("tx_date"), F.lit(" 00:00:00Z")), "yyyy-MM-dd HH:mm:ssX")
     rows = loads.select("*", sale_day.alias("sale_day"))
     writer = _LateAwareWindows(
-        sink, _DAY_MICROS, delay_days * _DAY_MICROS, "sale_day", "load_date", lambda c: c, _spend_measures
+        sink, _DAY_MICROS, delay_days * _DAY_MICROS, "sale_day", "load_date", _load_rank, _spend_measures
     )
     _run(rows.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     parts = spark.read.parquet(f"{sink}/partials")

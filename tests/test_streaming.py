@@ -102,3 +102,46 @@ def test_member_totals_complete_after_restart(spark):
     _write(spark, f"{root}/src", files[2:])
     final = jobs.stream_member_push_totals(spark, f"{root}/src", members, f"{root}/sink", f"{root}/ckpt")
     assert {r.login: r["count"] for r in final.collect()} == {"a": 6, "b": 3}
+
+
+def test_daily_spend_with_loads_split_over_batches(spark):
+    from decimal import Decimal
+
+    from quarry.streaming.jobs import LOAD_SCHEMA
+
+    # Made-up ledger loads, each written as two files; some sales are old.
+    loads = {
+        "2026-01-02": [("2026-01-01", "10.00"), ("2026-01-01", "5.50")],
+        "2026-01-03": [("2026-01-02", "7.00"), ("2025-12-20", "1.00")],
+        "2026-01-09": [("2026-01-08", "3.00"), ("2026-01-02", "2.00")],
+        "2026-01-10": [("2026-01-09", None), ("2026-01-05", "4.00"), ("2026-01-02", "9.00"), ("2026-01-06", "1.25")],
+    }
+    root = scratch_path(spark, "t_stream_spend")
+    for load, rows in loads.items():
+        for half in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
+            data = [
+                (d, "9:00 AM", 1, 1, 1.0, None if a is None else Decimal(a), None, load)
+                for d, a in half
+            ]
+            spark.createDataFrame(data, LOAD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/src")
+            time.sleep(1.1)
+
+    seen_max, want = None, {}
+    for load, rows in loads.items():
+        wm = None if seen_max is None else seen_max - dt.timedelta(days=3)
+        for d, a in rows:
+            day = dt.date.fromisoformat(d)
+            late = wm is not None and day + dt.timedelta(days=1) <= wm
+            r, s, x = want.get(d, (0, Decimal("0"), 0))
+            want[d] = (r, s, x + 1) if late else (r + 1, s + (Decimal(a) if a else 0), x)
+        m = max(dt.date.fromisoformat(d) for d, _ in rows)
+        seen_max = m if seen_max is None else max(seen_max, m)
+    want = {d: v for d, v in want.items() if v[0] > 0}
+    assert any(v[2] > 0 for v in want.values())
+
+    for per_batch in (1, 3):
+        out = jobs.stream_daily_spend(
+            spark, f"{root}/src", f"{root}/sink{per_batch}", f"{root}/ckpt{per_batch}", files_per_batch=per_batch
+        )
+        got = {r.tx_date: (r.rows, r.spend, r.dropped) for r in out.collect()}
+        assert got == want
