@@ -81,45 +81,81 @@ def read_loaded_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _key_aggregate(df: DataFrame) -> DataFrame:
-    return df.groupBy(*SALE_KEY).agg(
+    return df.groupBy("bucket", *SALE_KEY).agg(
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"),
         F.sum("copies").cast("bigint").alias("copies"),
     )
 
 
-def upsert_loads(ledger: DataFrame, root: str, max_loads: int | None = None) -> DataFrame:
+STATE_COLUMNS = SALE_KEY + ["first_loaded_at", "last_loaded_at", "copies"]
+
+
+def _state_schema(ledger: DataFrame) -> str:
+    types = {f.name: f.dataType.simpleString() for f in ledger.schema.fields}
+    cols = [f"{c} {types[c]}" for c in SALE_KEY]
+    return ", ".join(cols + ["first_loaded_at timestamp", "last_loaded_at timestamp", "copies bigint"])
+
+
+def _bucket_versions(spark: SparkSession, root: str) -> dict[int, int]:
+    """For each state bucket, the latest committed version that rewrote it."""
+    done = _commits(spark, root)
+    if done is None:
+        return {}
+    parts = spark.read.parquet(f"{root}/_parts").join(done.select("version").distinct(), "version", "left_semi")
+    return {r.bucket: r.version for r in parts.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
+
+
+def upsert_loads(ledger: DataFrame, root: str, max_loads: int | None = None, buckets: int = 256) -> DataFrame:
     """Merge pending loads into the keyed ledger at ``<root>/state``.
 
     The key is the six sale fields with null equal to null. A known key keeps
     its first load time, takes the newest last load time and adds copies; a
-    new key is inserted. Each run writes the merged table as a new version
-    and commits it last; readers only see committed versions, so a stop
-    never double-counts a load.
+    new key is inserted. The state is split into ``buckets`` by a hash of the
+    sale date (part of the key), and a run rewrites only the buckets its
+    loads touch, as a new version of those buckets. A small ``_parts`` table
+    names the buckets each version rewrote; the commit record is written
+    last, and readers only use committed versions, so a stopped run is
+    redone without double-counting a load.
     """
     spark = ledger.sparkSession
     done = _commits(spark, root)
     pending = _pending_loads(ledger, done, max_loads)
     if not pending:
-        return read_upserted(spark, root)
+        return read_upserted(spark, root, _state_schema(ledger))
     version = 0 if done is None else (done.agg(F.max("version")).first()[0] or 0) + 1
+    bucket = F.pmod(F.xxhash64("tx_date"), F.lit(buckets)).cast("int")
     batch = ledger.where(utc_date(F.col("loaded_at")).isin(pending)).select(
+        bucket.alias("bucket"),
         *SALE_KEY,
         F.col("loaded_at").alias("first_loaded_at"),
         F.col("loaded_at").alias("last_loaded_at"),
         F.lit(1).cast("bigint").alias("copies"),
     )
-    merged = batch if done is None else read_upserted(spark, root).unionByName(batch)
-    _key_aggregate(merged).write.mode("overwrite").parquet(f"{root}/state/v={version}")
+    touched = sorted(r.bucket for r in batch.select("bucket").distinct().collect())
+    current = _bucket_versions(spark, root)
+    old_paths = [f"{root}/state/v={current[b]}/bucket={b}" for b in touched if b in current]
+    merged = batch
+    if old_paths:
+        old = spark.read.schema(_state_schema(ledger)).parquet(*old_paths)
+        old = old.select(F.pmod(F.xxhash64("tx_date"), F.lit(buckets)).cast("int").alias("bucket"), *STATE_COLUMNS)
+        merged = old.unionByName(batch)
+    _key_aggregate(merged).write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/state/v={version}")
+    # One folder per version, replaced on a redo, so a run stopped before its
+    # commit leaves no stale bucket list behind.
+    spark.createDataFrame([(b,) for b in touched], "bucket int").coalesce(1).write.mode("overwrite").parquet(
+        f"{root}/_parts/version={version}"
+    )
     _record(spark, root, version, pending)
-    return read_upserted(spark, root)
+    return read_upserted(spark, root, _state_schema(ledger))
 
 
-def read_upserted(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed version of the keyed ledger."""
-    done = _commits(spark, root)
-    latest = done.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{root}/state/v={latest}")
+def read_upserted(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The keyed ledger: every bucket from the latest committed version holding it."""
+    paths = [f"{root}/state/v={v}/bucket={b}" for b, v in sorted(_bucket_versions(spark, root).items())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*STATE_COLUMNS)
 
 
 LEDGER_DEDUP_UPSERT_SQL = """

@@ -188,3 +188,16 @@ def test_infer_schema_edge_cases(spark):
     )
     got = {r.path: r.type for r in ingest.infer_event_schema(lines).collect()}
     assert got == {"a": "string", "n": "double", "z": "string", "l[]": "bigint", "t": "boolean"}
+
+
+def test_upsert_redo_after_stop_before_commit(spark, sf001):
+    ledger = read_table(spark, sf001, "purchases")
+    root = scratch_path(spark, "t_upsert_stop")
+    ledger_tables.upsert_loads(ledger, root, max_loads=10)
+    # A run stopped before its commit: a new version's data and bucket list
+    # exist but no commit record names them. Readers must ignore them.
+    spark.createDataFrame([(7,), (8,)], "bucket int").write.mode("overwrite").parquet(f"{root}/_parts/version=1")
+    before = ledger_tables.read_upserted(spark, root, ledger_tables._state_schema(ledger)).count()
+    assert before > 0
+    out = ledger_tables.upsert_loads(ledger, root)
+    assert_matches_sql(out, duck(sf001), ledger_tables.LEDGER_DEDUP_UPSERT_SQL)
