@@ -225,10 +225,20 @@ FROM a, b
 
 
 def customer_baskets(promoted: DataFrame) -> DataFrame:
-    """Every product each customer holds, repeats kept, ascending."""
-    return promoted.groupBy("customer_id").agg(
-        F.sort_array(F.collect_list("product_id")).alias("products"), F.count(F.lit(1)).alias("lines")
+    """Every product each customer holds, repeats kept, ascending.
+
+    Lines are first counted per (customer, product) -- a partial aggregate,
+    so a customer with a large share of the ledger ships one row per product
+    it bought, not one per line. The sorted (product, count) list is then
+    expanded into the repeated product list.
+    """
+    counts = promoted.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    per_customer = counts.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("product_id", "n"))).alias("held"),
+        F.sum("n").cast("bigint").alias("lines"),
     )
+    products = F.flatten(F.transform("held", lambda e: F.array_repeat(e["product_id"], e["n"].cast("int"))))
+    return per_customer.select("customer_id", products.alias("products"), "lines")
 
 
 CUSTOMER_BASKETS_SQL = f"""
