@@ -400,34 +400,46 @@ def actor_sessions(events: DataFrame, gap_minutes: int = 30, piece_hours: int =
 
     A window partitioned by login would give the automation account's share
     of the archive to one task. Instead each login's events are cut into
-    pieces of ``piece_hours`` of event time -- a key computed from the data,
-    so the cut is the same in every branch and on every recomputation. Gaps
-    are found inside each piece, a piece's first event looks at the previous
-    piece's last time, and session numbers continue across pieces through
-    per-piece counts (small tables of one row per login and piece).
+    pieces of ``piece_hours`` of event time (a key computed from the data, so
+    the cut is the same on every recomputation) and the rows are shuffled
+    once by (login, piece); de-duplication and the in-piece ordering reuse
+    that partitioning. A small table of one row per piece carries what a
+    piece needs from the earlier ones -- the previous piece's last time and
+    the number of sessions opened before it -- and joins back once.
     """
-    gap = F.lit(gap_minutes * 60_000_000)
-    width = F.lit(piece_hours * 3_600_000_000)
+    gap = gap_minutes * 60_000_000
+    t = F.unix_micros("created_at")
     ev = (
         events.where(F.col("actor.login").isNotNull())
-        .select(F.col("actor.login").alias("login"), "event_id", "created_at", "type")
+        .select(
+            F.col("actor.login").alias("login"),
+            F.floor(t / F.lit(piece_hours * 3_600_000_000)).alias("piece"),
+            "event_id",
+            "created_at",
+            "type",
+        )
+        .repartition("login", "piece")
         .distinct()
         .withColumn("t", F.unix_micros("created_at"))
-        .withColumn("piece", F.floor(F.col("t") / width))
     )
     in_piece = Window.partitionBy("login", "piece").orderBy("t", "event_id")
-    x = ev.withColumn("prev_t", F.lag("t").over(in_piece)).withColumn("pos", F.row_number().over(in_piece))
+    x = ev.withColumn("prev_t", F.lag("t").over(in_piece))
+    inner_open = (F.col("prev_t").isNotNull() & (F.col("t") - F.col("prev_t") > F.lit(gap))).cast("long")
+    x = x.withColumn("inner_open", inner_open)
+    pieces = x.groupBy("login", "piece").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.sum("inner_open").alias("inner_opens")
+    )
     by_piece = Window.partitionBy("login").orderBy("piece")
-    pieces = x.groupBy("login", "piece").agg(F.max("t").alias("last_t"))
-    pieces = pieces.withColumn("carry_t", F.lag("last_t").over(by_piece))
-    x = x.join(pieces.select("login", "piece", "carry_t"), ["login", "piece"])
-    prev = F.when(F.col("pos") == 1, F.col("carry_t")).otherwise(F.col("prev_t"))
-    x = x.withColumn("opens", (prev.isNull() | (F.col("t") - prev > gap)).cast("long"))
-    x = x.withColumn("local_session", F.sum("opens").over(in_piece.rowsBetween(Window.unboundedPreceding, 0)))
-    opened = x.groupBy("login", "piece").agg(F.sum("opens").alias("opened"))
-    earlier = by_piece.rowsBetween(Window.unboundedPreceding, -1)
-    opened = opened.select("login", "piece", F.coalesce(F.sum("opened").over(earlier), F.lit(0)).alias("before"))
-    x = x.join(opened, ["login", "piece"]).withColumn("session", F.col("before") + F.col("local_session"))
+    carry = F.lag("last_t").over(by_piece)
+    pieces = pieces.withColumn("first_open", (carry.isNull() | (F.col("first_t") - carry > F.lit(gap))).cast("long"))
+    opened_before = F.sum(F.col("first_open") + F.col("inner_opens")).over(
+        by_piece.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    pieces = pieces.select("login", "piece", "first_open", F.coalesce(opened_before, F.lit(0)).alias("before"))
+    x = x.join(pieces, ["login", "piece"])
+    opens = F.when(F.col("prev_t").isNull(), F.col("first_open")).otherwise(F.col("inner_open"))
+    x = x.withColumn("opens", opens)
+    x = x.withColumn("session", F.col("before") + F.sum("opens").over(in_piece.rowsBetween(Window.unboundedPreceding, 0)))
     return x.groupBy("login", "session").agg(
         F.min("created_at").alias("session_start"),
         F.max("created_at").alias("session_end"),
