@@ -41,6 +41,25 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query, optionally with its own number of state/shuffle partitions.
+
+    A streaming query snapshots the session's settings when it starts, and
+    the partition count of its state is fixed for the life of the
+    checkpoint; so the count is applied only around ``start()`` and the
+    session's own value is restored at once.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -124,7 +143,8 @@ def _push_measures(late):
 
 
 def stream_hourly_push_counts(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, delay_hours: int = 2, files_per_batch: int = 24
+    spark: SparkSession, source: str, sink: str, checkpoint: str, delay_hours: int = 2, files_per_batch: int = 24,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Hourly push and commit counts by event time, late rows dropped and counted.
 
@@ -135,7 +155,8 @@ def stream_hourly_push_counts(
     writer = _LateAwareWindows(
         sink, _HOUR_MICROS, delay_hours * _HOUR_MICROS, "created_at", "archive_file", archive_file_rank, _push_measures
     )
-    _run(events.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    stream = events.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    _run(_start(stream, spark, state_partitions))
     return hourly_push_result(spark, sink)
 
 
@@ -170,7 +191,8 @@ def _spend_measures(late):
 
 
 def stream_daily_spend(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, delay_days: int = 3, files_per_batch: int = 8
+    spark: SparkSession, source: str, sink: str, checkpoint: str, delay_days: int = 3, files_per_batch: int = 8,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Daily spend by sale date over arriving loads, days closed ``delay_days`` behind."""
     loads = _read(spark, source, LOAD_SCHEMA, files_per_batch)
@@ -179,7 +201,8 @@ def stream_daily_spend(
     writer = _LateAwareWindows(
         sink, _DAY_MICROS, delay_days * _DAY_MICROS, "sale_day", "load_date", _load_rank, _spend_measures
     )
-    _run(rows.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    stream = rows.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    _run(_start(stream, spark, state_partitions))
     parts = spark.read.parquet(f"{sink}/partials")
     agg = parts.groupBy("window_start_us").agg(
         F.sum("rows").cast("bigint").alias("rows"),
@@ -191,7 +214,13 @@ def stream_daily_spend(
 
 
 def stream_member_push_totals(
-    spark: SparkSession, source: str, members: DataFrame, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    members: DataFrame,
+    sink: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Running member push leaderboard, rewritten complete after every batch.
 
@@ -217,14 +246,18 @@ def stream_member_push_totals(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
+    _run(_start(query, spark, state_partitions))
     return spark.read.parquet(sink)
 
 
 def stream_event_dedup(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Pass each event id once, at its first arrival; append to a file sink.
 
@@ -239,14 +272,18 @@ def stream_event_dedup(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
+    _run(_start(query, spark, state_partitions))
     return spark.read.schema(REPO_EVENT_SCHEMA).parquet(sink)
 
 
 def stream_promotion_ledger(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Discount and gift rules applied to arriving ledger rows, appended once each."""
     loads = _read(spark, source, LOAD_SCHEMA, files_per_batch)
@@ -257,14 +294,18 @@ def stream_promotion_ledger(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
+    _run(_start(query, spark, state_partitions))
     return spark.read.parquet(sink)
 
 
 def stream_ingest_event_lines(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Judge arriving raw lines; good rows and quarantined lines go to one file sink.
 
@@ -285,9 +326,8 @@ def stream_ingest_event_lines(
         .partitionBy("status")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
+    _run(_start(query, spark, state_partitions))
     return spark.read.parquet(sink).where(F.col("status") == "good").select(*EVENT_ROW_SCHEMA.fieldNames())
 
 
