@@ -201,3 +201,56 @@ def test_upsert_redo_after_stop_before_commit(spark, sf001):
     assert before > 0
     out = ledger_tables.upsert_loads(ledger, root)
     assert_matches_sql(out, duck(sf001), ledger_tables.LEDGER_DEDUP_UPSERT_SQL)
+
+
+def test_map_batches_runs_setup_once_per_partition(spark, sf001):
+    from quarry.operators.udfs import map_partitions_with_index
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def setup(index):
+        calls.add(1)
+        return f"s{index}"
+
+    def fn(index, state, batches):
+        import pandas as pd
+
+        for b in batches:
+            yield pd.DataFrame({"product_id": b["product_id"], "part": index, "state": state})
+
+    products = read_table(spark, sf001, "products").repartition(5)
+    out = map_partitions_with_index(products, fn, "product_id bigint, part int, state string", setup=setup)
+    rows = out.collect()
+    assert sorted(r.product_id for r in rows) == sorted(r.product_id for r in products.collect())
+    assert all(r.state == f"s{r.part}" for r in rows)
+    assert calls.value == 5
+    tagged = Q.map_batches(spark, sf001).collect()
+    by_part: dict = {}
+    for r in tagged:
+        by_part.setdefault(r.partition_index, []).append(r.row_in_partition)
+    assert all(sorted(v) == list(range(len(v))) for v in by_part.values())
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv", "parquet", "orc"])
+def test_leaderboard_export_formats_and_existing_path(spark, fmt):
+    from quarry.plans.exports import leaderboard_export
+
+    root = scratch_path(spark, f"t_export_{fmt}")
+    # Made-up archive lines: good pushes, a lower-case type, a padded login,
+    # a null actor, a truncated line and a blank line.
+    lines = [
+        '{"id":"1","type":"PushEvent","actor":{"id":1,"login":"ann"},"created_at":"2026-03-14T00:00:01Z"}',
+        '{"id":"2","type":"PushEvent","actor":{"id":1,"login":"ann"},"created_at":"2026-03-14T00:00:02Z"}',
+        '{"id":"3","type":"PushEvent","actor":{"id":2,"login":"bob"},"created_at":"2026-03-14T00:00:03Z"}',
+        '{"id":"4","type":"pushevent","actor":{"id":2,"login":"bob"},"created_at":"2026-03-14T00:00:04Z"}',
+        '{"id":"5","type":"PushEvent","actor":{"id":3,"login":" cy "},"created_at":"2026-03-14T00:00:05Z"}',
+        '{"id":"6","type":"PushEvent","actor":null,"created_at":"2026-03-14T00:00:06Z"}',
+        '{"id":"7","type":"PushEvent","actor":{"id":2,"lo',
+        "",
+    ]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{root}/archive")
+    spark.createDataFrame([(" ann",), ("bob\t",), ("cy",), ("dee",)], "value string").write.text(f"{root}/roster")
+    out = leaderboard_export(spark, f"{root}/archive", f"{root}/roster", f"{root}/out", fmt)
+    assert [tuple(r) for r in out.orderBy(F.desc("count"), "login").collect()] == [("ann", 2), ("bob", 1)]
+    with pytest.raises(Exception):
+        leaderboard_export(spark, f"{root}/archive", f"{root}/roster", f"{root}/out", fmt)
