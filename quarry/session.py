@@ -52,3 +52,32 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def default_parallelism(spark: SparkSession) -> int:
     """Number of shuffle partitions the session is configured with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def cluster_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for running these jobs over ``input_bytes`` on ``cores`` cores.
+
+    Meant for building a session (``SparkSession.builder.config(map=...)``);
+    the jobs themselves never change session settings.
+
+    * Shuffle partitions: enough for ``target_partition_bytes`` per partition
+      of the input, at least two waves of the cores; adaptive execution then
+      coalesces small partitions and splits skewed ones at run time.
+    * File splits of the same size, so scan tasks and shuffle tasks match.
+    * Skew-join splitting on, for hot keys that survive partial aggregation.
+    * RocksDB state store for the streaming jobs, whose state (every event id
+      seen, per-login counts) outgrows executor memory at archive scale.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

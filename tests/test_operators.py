@@ -139,3 +139,13 @@ def test_verify_copy_counts_mismatched_positions(spark):
     # A shifted copy: one row replaced by a smaller one moves many positions.
     c = spark.createDataFrame([(0, "a")] + [(1, "x")] * 50 + [(2, None), (3, "y")], "k int, v string")
     assert verify_copy_by_position(a, c).first().mismatches == brute(a, c)
+
+
+def test_cluster_settings_scale_with_input():
+    from quarry.session import cluster_settings
+
+    small = cluster_settings(10 * 2**20, 8)
+    big = cluster_settings(100 * 2**40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
