@@ -6,6 +6,8 @@ import datetime as dt
 import time
 
 
+from pyspark.sql import functions as F
+
 from quarry.session import scratch_path
 from quarry.sources.schemas import REPO_EVENT_SCHEMA
 from quarry.streaming import jobs
@@ -145,3 +147,36 @@ def test_daily_spend_with_loads_split_over_batches(spark):
         )
         got = {r.tx_date: (r.rows, r.spend, r.dropped) for r in out.collect()}
         assert got == want
+
+
+def test_promotion_and_ingest_streams_append_once_across_restart(spark, sf0001):
+    from quarry.plans import promotions
+    from quarry.session import read_table
+    from quarry.streaming.jobs import EVENT_LINE_SCHEMA, LOAD_SCHEMA
+
+    ledger = read_table(spark, sf0001, "purchases").withColumn(
+        "load_date", F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd")
+    )
+    dates = sorted(r.load_date for r in ledger.select("load_date").distinct().collect())
+    half = dates[len(dates) // 2]
+    root = scratch_path(spark, "t_stream_promo")
+    ledger.where(F.col("load_date") < half).select(*LOAD_SCHEMA.fieldNames()).write.parquet(f"{root}/src")
+    jobs.stream_promotion_ledger(spark, f"{root}/src", f"{root}/sink", f"{root}/ckpt", files_per_batch=3)
+    time.sleep(1.1)
+    ledger.where(F.col("load_date") >= half).select(*LOAD_SCHEMA.fieldNames()).write.mode("append").parquet(f"{root}/src")
+    out = jobs.stream_promotion_ledger(spark, f"{root}/src", f"{root}/sink", f"{root}/ckpt", files_per_batch=3)
+    want = promotions.sales_and_gifts(ledger.drop("load_date")).select(*promotions.LEDGER_OUT)
+    assert out.count() == want.count()
+    assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+
+    lines = read_table(spark, sf0001, "event_lines")
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    cut = files[len(files) // 2]
+    root = scratch_path(spark, "t_stream_lines")
+    lines.where(F.col("file_name") < cut).select(*EVENT_LINE_SCHEMA.fieldNames()).write.parquet(f"{root}/src")
+    jobs.stream_ingest_event_lines(spark, f"{root}/src", f"{root}/sink", f"{root}/ckpt", files_per_batch=2)
+    time.sleep(1.1)
+    lines.where(F.col("file_name") >= cut).select(*EVENT_LINE_SCHEMA.fieldNames()).write.mode("append").parquet(f"{root}/src")
+    got = jobs.stream_ingest_event_lines(spark, f"{root}/src", f"{root}/sink", f"{root}/ckpt", files_per_batch=2)
+    bad = jobs.streamed_quarantine(spark, f"{root}/sink")
+    assert got.count() + bad.count() == lines.count()
