@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-
 from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
