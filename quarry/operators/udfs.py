@@ -11,9 +11,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Ship this module's functions with the task (by value) instead of by name,
+# so Python workers run them even where the quarry package is not importable
+# (workers started from another directory or on hosts without the package).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def map_partitions_with_index(
     df: DataFrame,
@@ -25,8 +33,9 @@ def map_partitions_with_index(
 
     ``setup(partition_index)`` runs once per partition before the first batch
     and its result is passed to ``fn`` as ``state`` (a connection, a model,
-    a lookup table). The function body is shipped with the task, so it must
-    not rely on modules the executors cannot import.
+    a lookup table). The functions are shipped with the task; ``fn`` and
+    ``setup`` must only import modules the executors have (pandas, numpy,
+    pyarrow) or be defined in a module registered for by-value pickling.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
