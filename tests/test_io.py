@@ -254,3 +254,28 @@ def test_leaderboard_export_formats_and_existing_path(spark, fmt):
     assert [tuple(r) for r in out.orderBy(F.desc("count"), "login").collect()] == [("ann", 2), ("bob", 1)]
     with pytest.raises(Exception):
         leaderboard_export(spark, f"{root}/archive", f"{root}/roster", f"{root}/out", fmt)
+
+
+def test_reruns_replace_earlier_output(spark, sf0001):
+    from quarry.plans import publish
+
+    lines = read_table(spark, sf0001, "event_lines")
+    out = scratch_path(spark, "t_rerun_ingest")
+    first = ingest.ingest_event_lines(lines, out).count()
+    bad = ingest.read_quarantine(spark, out).count()
+    assert ingest.ingest_event_lines(lines, out).count() == first
+    assert ingest.read_quarantine(spark, out).count() == bad
+    assert first + bad == lines.count()
+
+    records = read_table(spark, sf0001, "purchase_records")
+    out = scratch_path(spark, "t_rerun_records")
+    first = ingest.ingest_purchase_records(records, out).count()
+    assert ingest.ingest_purchase_records(records, out).count() == first
+    assert first + ingest.read_quarantine(spark, out).count() == records.count()
+
+    products = read_table(spark, sf0001, "products")
+    path = scratch_path(spark, "t_rerun_csv")
+    publish.export_catalog_csv(products, path)
+    again = publish.export_catalog_csv(products, path)
+    assert again.count() == products.count()
+    assert again.exceptAll(products).count() == 0
