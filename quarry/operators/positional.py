@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import bounded_broadcast
 from quarry.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
@@ -87,24 +88,36 @@ def with_group_row_index(
     """Add a 1-based position of every row within its ``group`` in the order ``order``.
 
     A window partitioned by the group would sort a hot group (say a third of
-    all rows) in one task. Instead rows are range-partitioned on
-    (group, order), which splits a hot group over several partitions; rows
-    are numbered within each (group, partition) piece, and each piece adds
-    the row count of the same group's earlier pieces -- a small table of one
-    row per piece.
+    all rows) in one task. Instead rows are range-partitioned and sorted on
+    (group, order), which splits a hot group over several partitions, and
+    tagged with their record number (pinned by a checkpoint). A piece is the
+    part of a group inside one partition; a small table of one row per piece
+    holds its first record number and the row count of the same group's
+    earlier pieces. Positions are then record number - first + offset + 1,
+    joined from that table -- broadcast when its size is within the checked
+    bound, so the rows themselves are shuffled only once.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [F.col(group)] + list(order)
-    ranged = _pin(df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id()))
-    piece = Window.partitionBy(group, "__part").orderBy(*order)
-    numbered = ranged.withColumn("__local", F.row_number().over(piece))
-    sizes = numbered.groupBy(group, "__part").agg(F.max("__local").alias("__rows"))
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    mid = F.monotonically_increasing_id()
+    tagged = _pin(
+        ranged.withColumn("__mid", mid).select(
+            "*",
+            F.shiftright(F.col("__mid"), _LOCAL_BITS).alias("__part"),
+            F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("__local"),
+        )
+    )
+    pieces = tagged.groupBy(group, "__part").agg(
+        F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__rows")
+    )
     before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(group, "__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
-    out = numbered.join(offsets, [group, "__part"])
-    return out.withColumn(index_col, (F.col("__offset") + F.col("__local")).cast("long")).drop(
-        "__part", "__local", "__offset"
+    offsets = pieces.select(
+        group, "__part", "__first", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset")
     )
+    out = tagged.join(bounded_broadcast(offsets), [group, "__part"])
+    position = F.col("__offset") + F.col("__local") - F.col("__first") + F.lit(1)
+    return out.withColumn(index_col, position.cast("long")).drop("__mid", "__part", "__local", "__first", "__offset")
 
 
 def zip_by_position(left: DataFrame, right: DataFrame, left_order: list[Column], right_order: list[Column]) -> DataFrame:
