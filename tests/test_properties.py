@@ -73,3 +73,101 @@ def test_good_records_parse_back_exactly(spark, records):
     got = sorted((r.tx_date, r.tx_time, r.customer_id, r.product_id, r.quantity, r.amount) for r in out)
     want = sorted((d, t, c, p, float(q), Decimal(a)) for d, t, c, p, q, a in records)
     assert got == want
+
+
+def _reference_event(line: str):
+    """Independent reading of the line rules: typed tuple for a good line, else None."""
+    import datetime as dt
+    import json
+    import re
+
+    try:
+        obj = json.loads(line)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+
+    def is_int(v):
+        return isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63
+
+    eid = obj.get("id")
+    if not (isinstance(eid, str) and re.fullmatch(r"[0-9]+", eid) and int(eid) < 2**63):
+        return None
+    etype = obj.get("type")
+    if not (isinstance(etype, str) and etype):
+        return None
+    created = obj.get("created_at")
+    if not (isinstance(created, str) and re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z", created)):
+        return None
+    try:
+        ts = dt.datetime.strptime(created, "%Y-%m-%dT%H:%M:%SZ")
+    except ValueError:
+        return None
+    for key, name in (("actor", "login"), ("repo", "name")):
+        v = obj.get(key)
+        if v is None:
+            continue
+        if not isinstance(v, dict):
+            return None
+        if v.get("id") is not None and not is_int(v["id"]):
+            return None
+        if v.get(name) is not None and not isinstance(v[name], str):
+            return None
+    payload = obj.get("payload")
+    size = payload.get("size") if isinstance(payload, dict) else None
+    if size is not None and not is_int(size):
+        return None
+    public = obj.get("public")
+    if public is not None and not isinstance(public, bool):
+        return None
+    actor = obj.get("actor") or {}
+    repo = obj.get("repo") or {}
+    return (int(eid), etype, actor.get("id"), actor.get("login"), repo.get("id"), repo.get("name"), size, public, ts)
+
+
+json_value = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**70), 2**70), st.text(max_size=4), st.floats(allow_nan=False, allow_infinity=False)
+)
+event_obj = st.fixed_dictionaries(
+    {},
+    optional={
+        "id": st.one_of(st.integers(0, 10**20).map(str), st.integers(0, 10**6), st.just("x1")),
+        "type": st.one_of(st.sampled_from(["PushEvent", "pushevent", ""]), st.integers(0, 3)),
+        "created_at": st.one_of(
+            st.just("2026-03-14T01:02:03Z"), st.just("2026-02-30T01:02:03Z"), st.just("2026-03-14 01:02:03")
+        ),
+        "actor": st.one_of(
+            st.none(),
+            st.integers(0, 5),
+            st.fixed_dictionaries({}, optional={"id": json_value, "login": json_value}),
+        ),
+        "repo": st.one_of(st.none(), st.fixed_dictionaries({}, optional={"id": json_value, "name": json_value})),
+        "payload": st.one_of(st.none(), st.fixed_dictionaries({}, optional={"size": json_value})),
+        "public": json_value,
+    },
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(event_obj, min_size=1, max_size=40), st.integers(0, 3))
+def test_event_line_rules_match_reference(spark, objs, truncate):
+    # Made-up archive lines, some cut short to look like truncated records.
+    import json
+
+    from quarry.sources.events import classify_event_lines
+
+    lines = [json.dumps(o) for o in objs]
+    lines = [x[: max(1, len(x) - 3)] if i < truncate else x for i, x in enumerate(lines)]
+    df = spark.createDataFrame([("f", x) for x in lines], "file_name string, line string")
+    rows = classify_event_lines(df).collect()
+    got = sorted(
+        (
+            (r.event_id, r.type, r.actor_id, r.actor_login, r.repo_id, r.repo_name, r.push_size, r.public,
+             r.created_at.replace(tzinfo=None))
+            for r in rows if r.reason is None
+        ),
+        key=repr,
+    )
+    want = sorted((t for t in map(_reference_event, lines) if t is not None), key=repr)
+    assert got == want
