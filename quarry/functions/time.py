@@ -13,6 +13,11 @@ _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def parse_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
+    """Date from text in ``fmt``; null (not an error) when the text does not parse."""
+    return F.try_to_timestamp(text, F.lit(fmt)).cast("date")
+
+
 def utc_hour(ts: Column) -> Column:
     """Start of the UTC hour holding the instant ``ts``."""
     micros = F.unix_micros(ts)
@@ -35,7 +40,7 @@ def hour_of_day(time_text: Column) -> Column:
     12 AM is hour 0 and 12 PM is hour 12.
     """
     matched = time_text.rlike(_TWELVE_HOUR)
-    h = F.regexp_extract(time_text, r"^(1[0-2]|0?[1-9]):", 1).cast("int")
+    h = F.regexp_extract(time_text, r"^(1[0-2]|0?[1-9]):", 1).try_cast("int")
     pm = F.regexp_extract(time_text, r" (AM|PM)$", 1) == F.lit("PM")
     hour = F.pmod(h, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     return F.when(matched, hour.cast("int"))
@@ -43,8 +48,8 @@ def hour_of_day(time_text: Column) -> Column:
 
 def sale_timestamp(date_text: Column, time_text: Column) -> Column:
     """Local sale time (timestamp_ntz) from 'yyyy-MM-dd' and 'h:mm AM|PM'."""
-    minute = F.regexp_extract(time_text, r":([0-5][0-9]) (AM|PM)$", 1).cast("int")
-    day = F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd")).cast("date")
+    minute = F.regexp_extract(time_text, r":([0-5][0-9]) (AM|PM)$", 1).try_cast("int")
+    day = parse_date(date_text)
     return F.make_timestamp_ntz(
         F.year(day),
         F.month(day),
@@ -60,8 +65,8 @@ _ARCHIVE_NAME = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$"
 
 def archive_file_start(name: Column) -> Column:
     """UTC start instant of an hourly archive file 'YYYY-MM-DD-H.json.gz'."""
-    day = F.to_date(F.regexp_extract(name, _ARCHIVE_NAME, 1), "yyyy-MM-dd")
-    hour = F.regexp_extract(name, _ARCHIVE_NAME, 2).cast("long")
+    day = parse_date(F.regexp_extract(name, _ARCHIVE_NAME, 1))
+    hour = F.regexp_extract(name, _ARCHIVE_NAME, 2).try_cast("long")
     micros = (
         F.unix_date(day).cast("long") * F.lit(_MICROS_PER_DAY)
         + hour * F.lit(_MICROS_PER_HOUR)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import reversed_digits
+from quarry.functions.time import parse_date
 from quarry.operators.joins import cogroup
 from quarry.plans.ledger import MONEY, money_sum
 
@@ -175,7 +176,7 @@ def daily_product_sales_grid(ledger: DataFrame, products: DataFrame) -> DataFram
     every catalog row then explodes the day sequence between them, so the
     grid needs no join, and sales join it on (day, product_id).
     """
-    day = F.to_date("tx_date", "yyyy-MM-dd")
+    day = parse_date(F.col("tx_date"))
     lo, hi = ledger.agg(F.min(day), F.max(day)).first()
     schema = "day date, product_id bigint, rows bigint, units double, amount decimal(38,2)"
     if lo is None:

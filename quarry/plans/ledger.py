@@ -243,10 +243,10 @@ def late_load_report(ledger: DataFrame) -> DataFrame:
     A row is late when its sale date is more than one day before its load
     date (the ledger is normally loaded early the next day).
     """
-    from quarry.functions.time import utc_date
+    from quarry.functions.time import parse_date, utc_date
 
     load = utc_date(F.col("loaded_at"))
-    delay = F.datediff(load, F.to_date("tx_date", "yyyy-MM-dd"))
+    delay = F.datediff(load, parse_date(F.col("tx_date")))
     return (
         ledger.select(load.alias("load_date"), delay.alias("delay"))
         .groupBy("load_date")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from quarry.functions.time import archive_file_rank
+from quarry.functions.time import archive_file_rank, parse_date
 from quarry.operators.joins import bounded_broadcast
 from quarry.plans.promotions import LEDGER_OUT, sales_and_gifts
 from quarry.sources.events import classify_event_lines
@@ -178,7 +178,7 @@ def hourly_push_result(spark: SparkSession, sink: str) -> DataFrame:
 
 def _load_rank(load_date):
     """Day number of a 'yyyy-MM-dd' load date."""
-    return F.unix_date(F.to_date(load_date, "yyyy-MM-dd"))
+    return F.unix_date(parse_date(load_date))
 
 
 def _spend_measures(late):
@@ -196,7 +196,7 @@ def stream_daily_spend(
 ) -> DataFrame:
     """Daily spend by sale date over arriving loads, days closed ``delay_days`` behind."""
     loads = _read(spark, source, LOAD_SCHEMA, files_per_batch)
-    sale_day = F.to_timestamp(F.concat(F.col("tx_date"), F.lit(" 00:00:00Z")), "yyyy-MM-dd HH:mm:ssX")
+    sale_day = F.try_to_timestamp(F.concat(F.col("tx_date"), F.lit(" 00:00:00Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
     rows = loads.select("*", sale_day.alias("sale_day"))
     writer = _LateAwareWindows(
         sink, _DAY_MICROS, delay_days * _DAY_MICROS, "sale_day", "load_date", _load_rank, _spend_measures

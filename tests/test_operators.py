@@ -149,3 +149,21 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_malformed_text_gives_nulls_not_failures(spark):
+    from quarry.functions.time import archive_file_start, parse_date
+
+    # Made-up malformed values of the kind dirty files contain.
+    df = spark.createDataFrame(
+        [("2026-01-01", "9:00 AM", "2026-03-14-5.json.gz"), ("garbage", "25:99 XM", "weird-name"), ("2026/01/02", "9:00", "")],
+        "d string, t string, f string",
+    )
+    rows = df.select(
+        parse_date(F.col("d")).alias("day"),
+        hour_of_day(F.col("t")).alias("h"),
+        sale_timestamp(F.col("d"), F.col("t")).alias("ts"),
+        archive_file_start(F.col("f")).alias("start"),
+    ).collect()
+    assert rows[0].day is not None and rows[0].h == 9 and rows[0].start is not None
+    assert all(r.day is None and r.h is None and r.ts is None and r.start is None for r in rows[1:])
