@@ -246,7 +246,7 @@ def unit_price_reconciliation(ledger: DataFrame, products: DataFrame) -> DataFra
     checked = ledger.where(F.col("quantity").isNotNull() & F.col("amount").isNotNull()).join(
         products.select("product_id", "unit_price"), "product_id"
     )
-    exact = F.round(F.col("quantity").cast("decimal(30,6)") * F.col("unit_price"), 2)
+    exact = F.round(F.col("quantity").try_cast("decimal(30,6)") * F.col("unit_price"), 2)
     diff = F.abs(F.col("amount") - exact)
     return checked.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("checked"),
