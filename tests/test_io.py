@@ -279,3 +279,16 @@ def test_reruns_replace_earlier_output(spark, sf0001):
     again = publish.export_catalog_csv(products, path)
     assert again.count() == products.count()
     assert again.exceptAll(products).count() == 0
+
+
+def test_scan_json_events_declared_and_inferred(spark):
+    from quarry.sources.events import scan_json_events
+
+    root = scratch_path(spark, "t_json")
+    # Made-up JSON lines spread over two files, read back as one table.
+    for i, part in enumerate([['{"type":"PushEvent","actor":{"login":"a"}}'], ['{"type":"WatchEvent","actor":{"login":"b"},"x":1}']]):
+        spark.createDataFrame([(x,) for x in part], "value string").write.mode("append").text(root)
+    inferred = scan_json_events(spark, root)
+    assert {f.name for f in inferred.schema.fields} == {"type", "actor", "x"}
+    declared = scan_json_events(spark, root, "type string, actor struct<login:string>")
+    assert sorted((r.type, r.actor.login) for r in declared.collect()) == [("PushEvent", "a"), ("WatchEvent", "b")]
