@@ -286,7 +286,8 @@ def test_scan_json_events_declared_and_inferred(spark):
 
     root = scratch_path(spark, "t_json")
     # Made-up JSON lines spread over two files, read back as one table.
-    for i, part in enumerate([['{"type":"PushEvent","actor":{"login":"a"}}'], ['{"type":"WatchEvent","actor":{"login":"b"},"x":1}']]):
+    parts = [['{"type":"PushEvent","actor":{"login":"a"}}'], ['{"type":"WatchEvent","actor":{"login":"b"},"x":1}']]
+    for part in parts:
         spark.createDataFrame([(x,) for x in part], "value string").write.mode("append").text(root)
     inferred = scan_json_events(spark, root)
     assert {f.name for f in inferred.schema.fields} == {"type", "actor", "x"}
