@@ -293,3 +293,16 @@ def test_scan_json_events_declared_and_inferred(spark):
     assert {f.name for f in inferred.schema.fields} == {"type", "actor", "x"}
     declared = scan_json_events(spark, root, "type string, actor struct<login:string>")
     assert sorted((r.type, r.actor.login) for r in declared.collect()) == [("PushEvent", "a"), ("WatchEvent", "b")]
+
+
+def test_round_trips_keep_line_breaks_in_values(spark):
+    from decimal import Decimal
+
+    from quarry.plans import publish
+
+    # Made-up catalog rows whose names hold line breaks, quotes and separators.
+    rows = [(1, "two\nlines", Decimal("1.00"), 1), (2, 'a "q"\nb#c', Decimal("2.50"), None), (3, " x ", Decimal("3.00"), 0)]
+    df = spark.createDataFrame(rows, "product_id bigint, name string, unit_price decimal(18,2), stock bigint")
+    for fn in (publish.export_catalog_csv, publish.catalog_text_round_trip):
+        back = fn(df, scratch_path(spark, "t_breaks"))
+        assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
