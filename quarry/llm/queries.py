@@ -7,11 +7,23 @@ whole table it is meant for and returns its full result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.llm import simhash
+from quarry.llm import simhash, topk, vector_groups
 from quarry.session import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most 4 bits."""
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=4, max_distance=4)
+
+
+def highest_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of every 20th vector with all others."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return topk.top_products(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of the vectors of one label with a cosine of at least 0.98."""
+    return vector_groups.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"), at_least=0.98)
