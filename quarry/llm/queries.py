@@ -6,10 +6,12 @@ whole table it is meant for and returns its full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import simhash, topk, vector_groups
+from quarry.llm import packing, simhash, topk, vector_groups
 from quarry.session import read_table
 
 
@@ -27,3 +29,14 @@ def highest_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and groups of the vectors of one label with a cosine of at least 0.98."""
     return vector_groups.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"), at_least=0.98)
+
+
+def tokenizer_definition(folder: str | None = None) -> str:
+    """The byte-level vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as pieces of sequences of at most 1024 tokens."""
+    return packing.pack(read_table(spark, base_dir, "documents"), tokenizer_definition(), window=1024)
