@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import packing, simhash, topk, vector_groups
+from quarry.llm import packing, quality, simhash, topk, vector_groups
 from quarry.session import read_table
 
 
@@ -40,3 +40,8 @@ def tokenizer_definition(folder: str | None = None) -> str:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as pieces of sequences of at most 1024 tokens."""
     return packing.pack(read_table(spark, base_dir, "documents"), tokenizer_definition(), window=1024)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score and verdict for every document, learned from the labelled ones."""
+    return quality.score_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"), threshold=0.3)
