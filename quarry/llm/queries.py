@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import packing, quality, simhash, topk, vector_groups
+from quarry.llm import line_templates, mixing, packing, quality, simhash, topk, vector_groups
 from quarry.session import read_table
 
 
@@ -45,3 +45,14 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """A quality score and verdict for every document, learned from the labelled ones."""
     return quality.score_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"), threshold=0.3)
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
+    return mixing.mix_plan(read_table(spark, base_dir, "documents"), weights=(1, 2, 3), most=3)
+
+
+def documents_without_recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without the lines whose template an earlier document holds."""
+    cleaned = line_templates.drop_recurring_lines(read_table(spark, base_dir, "documents"))
+    return cleaned.select("doc_id", "text", "dropped_lines")
