@@ -11,9 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import line_templates, mixing, packing, quality, simhash, topk, vector_groups
+from quarry.llm import (
+    line_templates,
+    link_trust,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    topk,
+    vector_groups,
+    web_archive,
+)
 from quarry.session import read_table
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most 4 bits."""
@@ -56,3 +68,16 @@ def documents_without_recurring_lines(spark: SparkSession, base_dir: str) -> Dat
     """All documents without the lines whose template an earlier document holds."""
     cleaned = line_templates.drop_recurring_lines(read_table(spark, base_dir, "documents"))
     return cleaned.select("doc_id", "text", "dropped_lines")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages archived as WARC records, and the merged index of the archives.
+
+    The table does not say when a page was captured, so all records carry one date.
+    """
+    return web_archive.archive_pages(read_table(spark, base_dir, "pages"), F.lit("2026-01-01T00:00:00Z"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's url may be used, by rule or by its host's links."""
+    return link_trust.judge_urls(read_table(spark, base_dir, "pages"), URL_RULES)
