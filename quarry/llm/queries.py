@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
+    chat_repair,
     line_templates,
     link_trust,
     mixing,
@@ -81,3 +82,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's url may be used, by rule or by its host's links."""
     return link_trust.judge_urls(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def repaired_conversations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversation with its turns in legal order, rendered in the chat format."""
+    return chat_repair.repair_conversations(read_table(spark, base_dir, "conversations"))
