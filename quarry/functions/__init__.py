@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs; all stay inside Spark's JVM codegen."""
 
-from quarry.functions.text import strip_control, clean_login, ascii_digits, split_tokens
+from quarry.functions.text import strip_control, clean_login, split_tokens
 from quarry.functions.time import (
     utc_hour,
     utc_date,
@@ -15,7 +15,6 @@ from quarry.functions.numeric import reversed_digits
 __all__ = [
     "strip_control",
     "clean_login",
-    "ascii_digits",
     "split_tokens",
     "utc_hour",
     "utc_date",

@@ -24,11 +24,6 @@ def clean_login(col: Column | str) -> Column:
     return F.when(F.length(trimmed) > 0, trimmed)
 
 
-def ascii_digits(col: Column) -> Column:
-    """True when the text is one or more ASCII digits and nothing else."""
-    return col.rlike(r"^[0-9]+$")
-
-
 def split_tokens(col: Column, sep: str) -> Column:
     """Split on a literal separator, keeping every empty field (limit -1)."""
     import re

@@ -31,7 +31,7 @@ def utc_date(ts: Column) -> Column:
     )
 
 
-_TWELVE_HOUR = r"^(1[0-2]|0?[1-9]):([0-5][0-9]) (AM|PM)$"
+_TWELVE_HOUR = r"^(1[0-2]|0?[1-9]):([0-5][0-9]) (AM|PM)\z"
 
 
 def hour_of_day(time_text: Column) -> Column:
@@ -41,14 +41,14 @@ def hour_of_day(time_text: Column) -> Column:
     """
     matched = time_text.rlike(_TWELVE_HOUR)
     h = F.regexp_extract(time_text, r"^(1[0-2]|0?[1-9]):", 1).try_cast("int")
-    pm = F.regexp_extract(time_text, r" (AM|PM)$", 1) == F.lit("PM")
+    pm = F.regexp_extract(time_text, r" (AM|PM)\z", 1) == F.lit("PM")
     hour = F.pmod(h, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     return F.when(matched, hour.cast("int"))
 
 
 def sale_timestamp(date_text: Column, time_text: Column) -> Column:
     """Local sale time (timestamp_ntz) from 'yyyy-MM-dd' and 'h:mm AM|PM'."""
-    minute = F.regexp_extract(time_text, r":([0-5][0-9]) (AM|PM)$", 1).try_cast("int")
+    minute = F.regexp_extract(time_text, r":([0-5][0-9]) (AM|PM)\z", 1).try_cast("int")
     day = parse_date(date_text)
     return F.make_timestamp_ntz(
         F.year(day),
