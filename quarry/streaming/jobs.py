@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.time import archive_file_rank, parse_date
 from quarry.operators.joins import bounded_broadcast
+from quarry.plans.activity import dedup_events
 from quarry.plans.promotions import LEDGER_OUT, sales_and_gifts
 from quarry.sources.events import classify_event_lines
 from quarry.sources.members import clean_members
@@ -41,25 +42,6 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
-    """Start a query, optionally with its own number of state/shuffle partitions.
-
-    A streaming query snapshots the session's settings when it starts, and
-    the partition count of its state is fixed for the life of the
-    checkpoint; so the count is applied only around ``start()`` and the
-    session's own value is restored at once.
-    """
-    if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)
-
-
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -117,11 +99,13 @@ class _LateAwareWindows:
         start = ev - F.pmod(ev, F.lit(self.window))
         late = F.coalesce(start + F.lit(self.window) <= F.col("prior_max") - F.lit(self.delay), F.lit(False))
         # One row per unit of this batch (at most maxFilesPerTrigger rows).
-        tagged = batch.join(F.broadcast(prior.select(self.unit_col, "prior_max")), self.unit_col)
+        # Rows that name no unit are kept and never late.
+        known = prior.where(F.col(self.unit_col).isNotNull()).select(self.unit_col, "prior_max")
+        tagged = batch.join(F.broadcast(known), self.unit_col, "left")
         tagged = tagged.select("*", start.alias("window_start_us"), late.alias("late"))
         partial = tagged.groupBy("window_start_us").agg(*self.measures(F.col("late")))
         partial.write.mode("overwrite").parquet(f"{self.root}/partials/batch_id={batch_id}")
-        mine = [(r.unit_rank, r.unit_max) for r in units.select("unit_rank", "unit_max").collect()]
+        mine = [(r.unit_rank, r.unit_max) for r in units.where("unit_rank is not null").collect()]
         units.unpersist()
         spark.createDataFrame(mine, "unit_rank bigint, unit_max bigint").write.mode("overwrite").parquet(
             f"{self.root}/marks/batch_id={batch_id}"
@@ -144,7 +128,6 @@ def _push_measures(late):
 
 def stream_hourly_push_counts(
     spark: SparkSession, source: str, sink: str, checkpoint: str, delay_hours: int = 2, files_per_batch: int = 24,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Hourly push and commit counts by event time, late rows dropped and counted.
 
@@ -156,7 +139,7 @@ def stream_hourly_push_counts(
         sink, _HOUR_MICROS, delay_hours * _HOUR_MICROS, "created_at", "archive_file", archive_file_rank, _push_measures
     )
     stream = events.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    _run(_start(stream, spark, state_partitions))
+    _run(stream.start())
     return hourly_push_result(spark, sink)
 
 
@@ -192,7 +175,6 @@ def _spend_measures(late):
 
 def stream_daily_spend(
     spark: SparkSession, source: str, sink: str, checkpoint: str, delay_days: int = 3, files_per_batch: int = 8,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Daily spend by sale date over arriving loads, days closed ``delay_days`` behind."""
     loads = _read(spark, source, LOAD_SCHEMA, files_per_batch)
@@ -202,7 +184,7 @@ def stream_daily_spend(
         sink, _DAY_MICROS, delay_days * _DAY_MICROS, "sale_day", "load_date", _load_rank, _spend_measures
     )
     stream = rows.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    _run(_start(stream, spark, state_partitions))
+    _run(stream.start())
     parts = spark.read.parquet(f"{sink}/partials")
     agg = parts.groupBy("window_start_us").agg(
         F.sum("rows").cast("bigint").alias("rows"),
@@ -220,14 +202,14 @@ def stream_member_push_totals(
     sink: str,
     checkpoint: str,
     files_per_batch: int = 1,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Running member push leaderboard, rewritten complete after every batch.
 
     A streaming aggregation in complete mode keeps the per-login counts in
     Spark's state store; the roster is the static side of a stream-static
     semi join, broadcast when its size is within the checked bound. Each
-    batch's full ranking replaces the sink.
+    batch's full ranking gets a folder of its own, and readers take the newest
+    one, so they never find it half-written.
     """
     roster = bounded_broadcast(clean_members(members))
     pushes = (
@@ -239,7 +221,7 @@ def stream_member_push_totals(
     counts = pushes.groupBy("login").count()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -247,8 +229,10 @@ def stream_member_push_totals(
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    _run(_start(query, spark, state_partitions))
-    return spark.read.parquet(sink)
+    _run(query.start())
+    rankings = spark.read.schema("login string, count bigint, batch_id bigint").parquet(sink)
+    newest = rankings.agg(F.max("batch_id")).first()[0]
+    return rankings.where(F.col("batch_id") == newest).select("login", "count")
 
 
 def stream_event_dedup(
@@ -257,23 +241,25 @@ def stream_event_dedup(
     sink: str,
     checkpoint: str,
     files_per_batch: int = 1,
-    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Pass each event id once, at its first arrival; append to a file sink.
+    """Pass each event id once, at its first arrival.
 
-    ``dropDuplicates`` keeps every seen id in the state store (no watermark,
-    because re-deliveries may come arbitrarily late and must never pass).
+    Within a batch the copy from the earliest archive file passes, whatever
+    number of files a batch takes; ids that earlier batches passed are then
+    dropped. Re-deliveries may come arbitrarily late, so the ids of all earlier
+    batches are read, and nothing else of them. A batch that is run again
+    replaces its own output.
     """
+
+    def pass_first(batch: DataFrame, batch_id: int) -> None:
+        passed = _read_batches(batch.sparkSession, sink, "event_id bigint, batch_id bigint")
+        earlier = passed.where(F.col("batch_id") < batch_id).select("event_id")
+        new = dedup_events(batch).join(earlier, "event_id", "left_anti").select(*REPO_EVENT_SCHEMA.fieldNames())
+        new.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
     events = _read(spark, source, REPO_EVENT_SCHEMA, files_per_batch)
-    first = events.dropDuplicates(["event_id"])
-    query = (
-        first.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-    )
-    _run(_start(query, spark, state_partitions))
+    query = events.writeStream.foreachBatch(pass_first).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    _run(query.start())
     return spark.read.schema(REPO_EVENT_SCHEMA).parquet(sink)
 
 
@@ -283,7 +269,6 @@ def stream_promotion_ledger(
     sink: str,
     checkpoint: str,
     files_per_batch: int = 1,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Discount and gift rules applied to arriving ledger rows, appended once each."""
     loads = _read(spark, source, LOAD_SCHEMA, files_per_batch)
@@ -295,7 +280,7 @@ def stream_promotion_ledger(
         .outputMode("append")
         .trigger(availableNow=True)
     )
-    _run(_start(query, spark, state_partitions))
+    _run(query.start())
     return spark.read.parquet(sink)
 
 
@@ -305,7 +290,6 @@ def stream_ingest_event_lines(
     sink: str,
     checkpoint: str,
     files_per_batch: int = 1,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Judge arriving raw lines; good rows and quarantined lines go to one file sink.
 
@@ -327,7 +311,7 @@ def stream_ingest_event_lines(
         .outputMode("append")
         .trigger(availableNow=True)
     )
-    _run(_start(query, spark, state_partitions))
+    _run(query.start())
     return spark.read.parquet(sink).where(F.col("status") == "good").select(*EVENT_ROW_SCHEMA.fieldNames())
 
 
