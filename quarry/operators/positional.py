@@ -149,12 +149,13 @@ def pad_zip_groups(
     Returns ``group``, ``position`` (1-based), ``left_value``, ``right_value``
     and ``has_left`` / ``has_right`` flags, so a real null stays distinguishable
     from padding. Positions come from :func:`with_group_row_index`, so a hot
-    group does not land in one task.
+    group does not land in one task. The orderings may use further columns,
+    for example to spread rows that tie.
     """
-    lp = with_group_row_index(left.select(group, value), group, left_order).select(
+    lp = with_group_row_index(left, group, left_order).select(
         group, "position", F.col(value).alias("left_value"), F.lit(True).alias("has_left")
     )
-    rp = with_group_row_index(right.select(group, value), group, right_order).select(
+    rp = with_group_row_index(right, group, right_order).select(
         group, "position", F.col(value).alias("right_value"), F.lit(True).alias("has_right")
     )
     joined = lp.join(rp, [group, "position"], "full")

@@ -21,11 +21,17 @@ def sample_fraction(keys: DataFrame, key: str, fraction: float, seed: int) -> Da
 
 
 def poisson_quantiles(mean: float, tolerance: float = 1e-12) -> list[float]:
-    """Cumulative Poisson probabilities F(0), F(1), ... until 1 - tolerance."""
+    """Cumulative Poisson probabilities F(0), F(1), ... until 1 - tolerance.
+
+    The mean must lie between 0 and 100: beyond, the comparisons that a draw
+    needs outgrow one expression.
+    """
+    if not 0 <= mean <= 100:
+        raise ValueError(f"mean {mean} is not between 0 and 100")
     out, term, k = [], math.exp(-mean), 0
     total = term
     out.append(total)
-    while total < 1.0 - tolerance and k < 1000:
+    while total < 1.0 - tolerance and term > 0:
         k += 1
         term *= mean / k
         total += term

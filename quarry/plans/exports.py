@@ -28,7 +28,7 @@ def leaderboard_export(
     members = clean_members(read_lines(spark, roster), "line")
     counts = semi_join(push_lines(read_lines(spark, archive), event_type), members, "login").groupBy("login").count()
     write_format(ranked(counts), output, fmt)
-    return read_format(spark, output, fmt, "login string, count bigint")
+    return ranked(read_format(spark, output, fmt, "login string, count bigint"))
 
 
 def main(argv: list[str] | None = None) -> None:

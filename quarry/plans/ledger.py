@@ -195,22 +195,23 @@ def approx_distinct_customers(ledger: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def approx_amount_quantiles(ledger: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles of amounts; rank error at most 1/accuracy."""
+    """Approximate quantiles of amounts; rank error at most 1/accuracy; null without any amount."""
     qs = list(quantiles)
     agg = ledger.agg(
         F.percentile_approx(F.col("amount").cast("double"), qs, accuracy).alias("vals")
     )
-    return agg.select(
-        F.posexplode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("vals").alias("v")))
-    ).select(F.col("col.q").alias("quantile"), F.col("col.v").alias("value"))
+    rows = F.array(*[F.struct(F.lit(float(q)).alias("quantile"), F.get("vals", i).alias("value")) for i, q in enumerate(qs)])
+    return agg.select(F.inline(rows))
 
 
 def rank_pairs_by_month(ledger: DataFrame, left: str = "2026-01", right: str = "2026-02") -> DataFrame:
     """Per product, the i-th largest amount of one month beside the other's."""
     month = F.substring("tx_date", 1, 7)
-    lrows = ledger.where(month == F.lit(left)).select("product_id", "amount")
-    rrows = ledger.where(month == F.lit(right)).select("product_id", "amount")
-    order = [F.col("amount").desc_nulls_last()]
+    # Equal amounts are interchangeable; a hash of the row spreads them over ranges.
+    spread = F.xxhash64(*ledger.columns).alias("spread")
+    lrows = ledger.where(month == F.lit(left)).select("product_id", "amount", spread)
+    rrows = ledger.where(month == F.lit(right)).select("product_id", "amount", spread)
+    order = [F.col("amount").desc_nulls_last(), F.col("spread")]
     pairs = pad_zip_groups(lrows, rrows, "product_id", order, order, "amount")
     return pairs.select(
         "product_id",

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.time import utc_date
@@ -39,13 +40,21 @@ def _pending_loads(ledger: DataFrame, done: DataFrame | None, limit: int | None)
     """Load dates present in ``ledger`` and absent from the commit record, oldest first."""
     dates = ledger.select(utc_date(F.col("loaded_at")).alias("load_date")).distinct()
     if done is not None:
-        dates = dates.join(done.select("load_date"), "load_date", "left_anti")
+        known = done.select(F.col("load_date").alias("known"))
+        dates = dates.join(known, F.col("load_date").eqNullSafe(F.col("known")), "left_anti")
     ordered = dates.orderBy("load_date")
     if limit is not None:
         ordered = ordered.limit(limit)
     return [r.load_date for r in ordered.collect()]
 
 
+def _loaded_on(dates: list[dt.date | None]) -> Column:
+    """Whether a row belongs to one of these loads; rows without load time form one load."""
+    day = utc_date(F.col("loaded_at"))
+    known = day.isin([d for d in dates if d is not None])
+    return F.coalesce(known, F.lit(None in dates))
+
+
 def incremental_load(ledger: DataFrame, root: str, max_loads: int | None = None) -> DataFrame:
     """Append every load not yet in the ledger table at ``<root>/ledger``, once.
 
@@ -58,24 +67,28 @@ def incremental_load(ledger: DataFrame, root: str, max_loads: int | None = None)
     done = _commits(spark, root)
     pending = _pending_loads(ledger, done, max_loads)
     if pending:
-        rows = ledger.withColumn("load_date", utc_date(F.col("loaded_at"))).where(F.col("load_date").isin(pending))
+        rows = ledger.withColumn("load_date", utc_date(F.col("loaded_at"))).where(_loaded_on(pending))
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", F.col("load_date")).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_date")
             .parquet(f"{root}/ledger")
         )
         version = 0 if done is None else (done.agg(F.max("version")).first()[0] or 0) + 1
         _record(spark, root, version, pending)
-    return read_loaded_ledger(spark, root)
+    return read_loaded_ledger(spark, root, ledger.select(*SALE_KEY, "loaded_at").schema)
 
 
-def read_loaded_ledger(spark: SparkSession, root: str) -> DataFrame:
+def read_loaded_ledger(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The ledger table restricted to committed loads."""
     done = _commits(spark, root)
-    data = spark.read.parquet(f"{root}/ledger")
+    schema = T.StructType([*schema, T.StructField("load_date", T.DateType())])
+    if done is None:
+        return spark.createDataFrame([], schema)
+    data = spark.read.schema(schema).parquet(f"{root}/ledger")
+    committed = done.select(F.col("load_date").alias("committed")).distinct()
     # The commit record holds one row per loaded day, a small bounded side.
-    return data.join(F.broadcast(done.select("load_date").distinct()), "load_date", "left_semi").select(
+    return data.join(F.broadcast(committed), F.col("load_date").eqNullSafe(F.col("committed")), "left_semi").select(
         "tx_date", "tx_time", "customer_id", "product_id", "quantity", "amount", "loaded_at", "load_date"
     )
 
@@ -125,7 +138,7 @@ def upsert_loads(ledger: DataFrame, root: str, max_loads: int | None = None, buc
         return read_upserted(spark, root, _state_schema(ledger))
     version = 0 if done is None else (done.agg(F.max("version")).first()[0] or 0) + 1
     bucket = F.pmod(F.xxhash64("tx_date"), F.lit(buckets)).cast("int")
-    batch = ledger.where(utc_date(F.col("loaded_at")).isin(pending)).select(
+    batch = ledger.where(_loaded_on(pending)).select(
         bucket.alias("bucket"),
         *SALE_KEY,
         F.col("loaded_at").alias("first_loaded_at"),
@@ -140,7 +153,7 @@ def upsert_loads(ledger: DataFrame, root: str, max_loads: int | None = None, buc
         old = spark.read.schema(_state_schema(ledger)).parquet(*old_paths)
         old = old.select(F.pmod(F.xxhash64("tx_date"), F.lit(buckets)).cast("int").alias("bucket"), *STATE_COLUMNS)
         merged = old.unionByName(batch)
-    _key_aggregate(merged).write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/state/v={version}")
+    _key_aggregate(merged).hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/state/v={version}")
     # One folder per version, replaced on a redo, so a run stopped before its
     # commit leaves no stale bucket list behind.
     spark.createDataFrame([(b,) for b in touched], "bucket int").coalesce(1).write.mode("overwrite").parquet(
