@@ -246,7 +246,7 @@ def unit_price_reconciliation(ledger: DataFrame, products: DataFrame) -> DataFra
     checked = ledger.where(F.col("quantity").isNotNull() & F.col("amount").isNotNull()).join(
         products.select("product_id", "unit_price"), "product_id"
     )
-    exact = F.round(F.col("quantity").try_cast("decimal(30,6)") * F.col("unit_price"), 2)
+    exact = F.round(F.col("quantity").try_cast("decimal(20,12)") * F.col("unit_price"), 2)
     diff = F.abs(F.col("amount") - exact)
     return checked.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("checked"),
@@ -258,7 +258,7 @@ def unit_price_reconciliation(ledger: DataFrame, products: DataFrame) -> DataFra
 UNIT_PRICE_RECONCILIATION_SQL = """
 WITH c AS (
   SELECT s.product_id, s.amount,
-         round(CAST(s.quantity AS DECIMAL(30,6)) * p.unit_price, 2) AS expected
+         round(CAST(s.quantity AS DECIMAL(20,12)) * p.unit_price, 2) AS expected
   FROM purchases s JOIN products p ON s.product_id = p.product_id
   WHERE s.quantity IS NOT NULL AND s.amount IS NOT NULL
 )

@@ -32,7 +32,7 @@ def id_tokens(log: DataFrame, column: str = "line") -> DataFrame:
     """
     tokens = log.select(F.explode(F.split(F.col(column), ",", -1)).alias("raw"))
     tokens = tokens.select(F.btrim(F.col("raw"), F.lit(" ")).alias("token")).where(F.length("token") > 0)
-    as_id = F.when(F.col("token").rlike(r"^[0-9]+$"), F.expr("try_cast(token AS BIGINT)"))
+    as_id = F.when(F.col("token").rlike(r"^[0-9]+\z"), F.expr("try_cast(token AS BIGINT)"))
     return tokens.select("token", as_id.alias("id"))
 
 
@@ -99,51 +99,24 @@ WHERE regexp_matches(token, '^[0-9]+$') AND id IS NOT NULL GROUP BY 1
 """
 
 
-def divisible_id_pairs(log: DataFrame, column: str = "line", max_small: int = 100_000) -> DataFrame:
+def divisible_id_pairs(log: DataFrame, column: str = "line", block: int = 1 << 17) -> DataFrame:
     """Ordered pairs of distinct ids where the divisor divides the dividend.
 
-    No all-pairs test. With N distinct ids and largest id M:
-
-    * a divisor d >= M / N enumerates its multiples 2d, 3d, ... <= M (at most
-      N candidates each) and candidates equi-join the id set;
-    * the few divisors below M / N, which would enumerate too many multiples,
-      are size-checked and broadcast, and each id is tested against them;
-    * 0 divides nothing, and is the dividend of every other non-zero id.
+    Every number up to an id's square root is tried as a divisor, in blocks of
+    ``block`` that are dealt over the tasks; each one found gives two divisors,
+    which are looked up among the ids by an equi-join. So the work grows with
+    the number of ids and not with its square. 0 divides nothing, and is the
+    dividend of every other id.
     """
-    spark = log.sparkSession
-    shared_dir(spark)
-    # The distinct ids feed four branches; checkpoint them once so the log is
-    # parsed a single time and the branches start from stored data.
+    shared_dir(log.sparkSession)
     ids = client_ids(log, column).distinct().checkpoint()
-    n, hi, has_zero = ids.agg(
-        F.count(F.lit(1)), F.max("id"), F.max(F.col("id") == 0)
-    ).first()
-    if not n:
-        return spark.createDataFrame([], "dividend bigint, divisor bigint")
-    cut = hi / n
-    nonzero = ids.where(F.col("id") != 0)
-    dividends = nonzero.select(F.col("id").alias("dividend"))
-
-    large = nonzero.where((F.col("id") >= F.lit(cut)) & (F.col("id") * 2 <= F.lit(hi)))
-    multiples = large.select(
-        F.col("id").alias("divisor"),
-        F.explode(
-            F.sequence(F.col("id") * 2, F.lit(hi) - F.pmod(F.lit(hi), F.col("id")), F.col("id"))
-        ).alias("dividend"),
-    )
-    pairs = multiples.join(dividends, "dividend").select("dividend", "divisor")
-
-    small = nonzero.where(F.col("id") < F.lit(cut)).select(F.col("id").alias("divisor"))
-    n_small = small.count()
-    if n_small > max_small:
-        raise ValueError(f"{n_small} small divisors exceed the broadcast bound {max_small}")
-    if n_small:
-        tested = dividends.join(
-            F.broadcast(small),
-            (F.col("dividend") != F.col("divisor")) & (F.pmod(F.col("dividend"), F.col("divisor")) == 0),
-        )
-        pairs = pairs.unionByName(tested.select("dividend", "divisor"))
-    if has_zero:
+    nonzero = ids.where("id <> 0")
+    root = F.floor(F.sqrt(F.col("id").cast("double"))) + 1
+    blocks = nonzero.select("id", root.alias("root"), F.explode(F.sequence(F.lit(1).cast("bigint"), root, F.lit(block).cast("bigint"))).alias("start"))
+    tried = blocks.repartition("id", "start").select("id", F.explode(F.expr(f"sequence(start, least(start + {block - 1}, root))")).alias("x"))
+    found = tried.where("id % x = 0 and x <= id div x").select(F.col("id").alias("dividend"), F.explode(F.expr("array_distinct(array(x, id div x))")).alias("divisor"))
+    pairs = found.where("divisor <> dividend").join(nonzero.select(F.col("id").alias("divisor")), "divisor").select("dividend", "divisor")
+    if ids.where("id = 0").take(1):
         pairs = pairs.unionByName(nonzero.select(F.lit(0).cast("bigint").alias("dividend"), F.col("id").alias("divisor")))
     return pairs
 

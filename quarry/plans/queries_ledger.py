@@ -240,7 +240,7 @@ def customer_segments(spark, base):
 def product_recommendations(spark, base):
     from quarry.plans import mining
 
-    return mining.product_recommendations(_ledger(spark, base), 10, 16, 42, [1000])
+    return mining.product_recommendations(_ledger(spark, base), k=10)
 
 
 def basket_lift(spark, base):
