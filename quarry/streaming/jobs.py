@@ -260,7 +260,7 @@ def stream_event_dedup(
     events = _read(spark, source, REPO_EVENT_SCHEMA, files_per_batch)
     query = events.writeStream.foreachBatch(pass_first).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     _run(query.start())
-    return spark.read.schema(REPO_EVENT_SCHEMA).parquet(sink)
+    return spark.read.schema(REPO_EVENT_SCHEMA).parquet(sink).select(*REPO_EVENT_SCHEMA.fieldNames())
 
 
 def stream_promotion_ledger(

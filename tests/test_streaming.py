@@ -7,6 +7,8 @@ import time
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from quarry.session import scratch_path
 from quarry.sources.schemas import REPO_EVENT_SCHEMA
 from quarry.streaming import jobs
@@ -79,6 +81,20 @@ def test_hourly_push_counts_restart_equals_one_run(spark):
     assert _hourly_rows(once) == want
 
 
+@pytest.mark.parametrize("per_batch", [1, 24])
+def test_event_dedup_for_any_batch_size(spark, per_batch):
+    files = _files()
+    root = scratch_path(spark, "t_stream_dedup")
+    _write(spark, f"{root}/src", files)
+    out = jobs.stream_event_dedup(spark, f"{root}/src", f"{root}/sink", f"{root}/ckpt", files_per_batch=per_batch)
+    firsts = {}
+    for name, rows in files:
+        for r in rows:
+            firsts.setdefault(r[0], name)
+    assert out.columns == jobs.REPO_EVENT_SCHEMA.fieldNames()
+    assert {r.event_id: r.archive_file for r in out.collect()} == firsts
+
+
 def test_event_dedup_restart(spark):
     files = _files()
     root = scratch_path(spark, "t_stream_dedup")
