@@ -247,11 +247,13 @@ def dedup_events(events: DataFrame) -> DataFrame:
     """Each event once, as found in the earliest archive file that holds it.
 
     ``min_by`` is a partial aggregate: repeats inside one input split collapse
-    before the shuffle on ``event_id``.
+    before the shuffle on ``event_id``. Copies whose file name names no hour
+    come last.
     """
     cols = events.columns
+    place = F.coalesce(archive_file_rank(F.col("archive_file")).cast("bigint"), F.lit(2**62))
     best = events.groupBy("event_id").agg(
-        F.min_by(F.struct(*cols), archive_file_rank(F.col("archive_file"))).alias("row")
+        F.min_by(F.struct(*cols), place).alias("row")
     )
     return best.select("row.*")
 

@@ -8,7 +8,7 @@ import json
 import pytest
 
 from quarry.operators.sampling import poisson_quantiles
-from quarry.plans import ingest, ledger, ledger_tables, profiling, publish
+from quarry.plans import activity, ingest, ledger, ledger_tables, profiling, publish
 from quarry.session import scratch_path
 
 GOOD = '{"id": "7", "type": "PushEvent", "created_at": "2026-01-01T00:00:00Z"%s}'
@@ -94,3 +94,9 @@ def test_poisson_means_are_exact_or_rejected():
     assert poisson_quantiles(100.0)[-1] == pytest.approx(1)
     with pytest.raises(ValueError):
         poisson_quantiles(800.0)
+
+
+def test_events_from_unreadable_file_names_survive(spark):
+    rows = [(1, "2026-01-01-5.json.gz"), (1, "other"), (2, "other"), (3, None)]
+    got = activity.dedup_events(spark.createDataFrame(rows, "event_id long, archive_file string")).collect()
+    assert {(r.event_id, r.archive_file) for r in got} == {(1, "2026-01-01-5.json.gz"), (2, "other"), (3, None)}
