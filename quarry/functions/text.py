@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: the set java.lang.String.trim() removes.
-_EDGE_CONTROL = r"^[\x{0}-\x{20}]+|[\x{0}-\x{20}]+$"
+_EDGE_CONTROL = r"^[\x{0}-\x{20}]+|[\x{0}-\x{20}]+\z"
 
 
 def strip_control(col: Column | str) -> Column:

@@ -60,7 +60,7 @@ def sale_timestamp(date_text: Column, time_text: Column) -> Column:
     )
 
 
-_ARCHIVE_NAME = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$"
+_ARCHIVE_NAME = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz\z"
 
 
 def archive_file_start(name: Column) -> Column:

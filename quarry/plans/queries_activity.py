@@ -1,7 +1,7 @@
 """Activity-archive jobs bound to a folder of Parquet tables.
 
-Each function takes a session and the folder holding ``repo_events.parquet``
-and ``members.parquet`` and returns the job's result DataFrame.
+Each function takes a session and the folder holding ``repo_events.parquet``,
+``event_history.parquet`` and the rosters and returns the job's result DataFrame.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import activity as A
+from quarry.plans import history, influence
 from quarry.session import read_table, scratch_path
 
 
@@ -86,3 +87,23 @@ def redelivered_events(spark: SparkSession, base: str) -> DataFrame:
 
 def actor_sessions(spark: SparkSession, base: str) -> DataFrame:
     return A.actor_sessions(_events(spark, base), 30)
+
+
+def member_weekly_trend(spark: SparkSession, base: str) -> DataFrame:
+    return history.member_weekly_trend(read_table(spark, base, "event_history"), _members(spark, base))
+
+
+def account_login_history(spark: SparkSession, base: str) -> DataFrame:
+    return history.account_login_history(read_table(spark, base, "event_history"))
+
+
+def account_retention(spark: SparkSession, base: str) -> DataFrame:
+    return history.account_retention(read_table(spark, base, "event_history"))
+
+
+def roster_churn(spark: SparkSession, base: str) -> DataFrame:
+    return history.roster_churn(read_table(spark, base, "roster_snapshots"))
+
+
+def account_influence(spark: SparkSession, base: str) -> DataFrame:
+    return influence.account_influence(_events(spark, base))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quarry.operators.udfs import map_partitions_with_index, partition_label, tag_partition_rows
-from quarry.plans import ingest, layout, ledger_tables, publish, promotions
+from quarry.plans import backfill, ingest, layout, ledger_tables, publish, promotions
 from quarry.session import read_table, scratch_path
 from quarry.sources.delimited import read_hash_records, write_hash_records
 from quarry.sources.members import clean_members
@@ -110,6 +110,18 @@ def ledger_dedup_upsert(spark: SparkSession, base: str) -> DataFrame:
     return ledger_tables.upsert_loads(read_table(spark, base, "purchases"), scratch_path(spark, "ledger_upsert"))
 
 
+def archive_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Add the events of the raw files that the parsed archive lacks; the added rows."""
+    lines, archive = read_table(spark, base, "event_lines"), read_table(spark, base, "repo_events")
+    return backfill.backfill(backfill.missing_events, lines, archive, scratch_path(spark, "archive_backfill"))
+
+
+def ledger_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Add the records of the raw files that the ledger lacks; the added rows."""
+    lines, ledger = read_table(spark, base, "purchase_records"), read_table(spark, base, "purchases")
+    return backfill.backfill(backfill.missing_sales, lines, ledger, scratch_path(spark, "ledger_backfill"))
+
+
 def map_batches(spark: SparkSession, base: str) -> DataFrame:
     products = read_table(spark, base, "products")
     return map_partitions_with_index(

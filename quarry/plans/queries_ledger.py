@@ -16,6 +16,7 @@ from quarry.plans import catalog as C
 from quarry.plans import ledger as L
 from quarry.plans import profiling as P
 from quarry.plans import promotions as PR
+from quarry.plans import stock
 from quarry.session import read_table
 
 
@@ -31,6 +32,17 @@ def _customers(spark: SparkSession, base: str) -> DataFrame:
     return _ledger(spark, base).select("customer_id").distinct()
 
 
+# Stock planning
+
+
+def stock_cover_report(spark, base):
+    return stock.stock_cover(_ledger(spark, base), _products(spark, base))
+
+
+def demand_forecast(spark, base):
+    return stock.demand_forecast(_ledger(spark, base))
+
+
 # Ledger statistics
 
 

@@ -18,6 +18,8 @@ TABLES = [
     "products",
     "id_log",
     "text_lines",
+    "event_history",
+    "roster_snapshots",
 ]
 
 
