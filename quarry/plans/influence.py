@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import scratch_path
+from quarry.session import store
 
 ATTENTION = ["WatchEvent", "ForkEvent"]
 
@@ -35,28 +35,24 @@ def account_influence(events: DataFrame, damping: float = 0.85, tolerance: float
     grows with the logarithm of the number of accounts. Each step is
     written to the shared folder, so the plan stays short and a lost executor repeats one step.
     """
-    links = _stored(attention_links(events))
+    links = store(attention_links(events), "attention-links")
     out = links.groupBy("fan").agg(F.count(F.lit(1)).alias("follows"))
-    weighted = _stored(links.join(out, "fan").select("fan", "owner", (damping / F.col("follows")).alias("weight")))
+    weighted = store(
+        links.join(out, "fan").select("fan", "owner", (damping / F.col("follows")).alias("weight")), "weighted-links"
+    )
     ends = links.select(F.col("owner").alias("login"), F.lit(1).alias("link")).unionByName(
         out.select(F.col("fan").alias("login"), F.lit(0).alias("link"))
     )
     state = ends.groupBy("login").agg(F.sum("link").alias("followers")).select(
         "login", "followers", F.lit(1.0).alias("received"), F.lit(1.0).alias("total")
     )
-    state = _stored(state)
+    state = store(state, "influence")
     while (state.agg(F.sum("received")).first()[0] or 0.0) * damping / (1 - damping) > tolerance:
-        state = _stored(_pass_on(state, weighted))
+        state = store(_pass_on(state, weighted), "influence")
     everything = state.agg(F.sum("total")).scalar()
     return state.select("login", "followers", (F.col("total") / everything).alias("influence"))
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    path = scratch_path(df.sparkSession, "influence")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _pass_on(state: DataFrame, weighted: DataFrame) -> DataFrame:
     """One step: every account hands what it last received to those it follows."""
     active = state.where("received > 0").select(F.col("login").alias("fan"), "received")

@@ -96,11 +96,11 @@ def biggest_spender(ledger: DataFrame, rules: PromotionRules = DEFAULT_RULES) ->
     return argmax(customer_standing(ledger, rules), "customer_id", "total").select("customer_id", "total")
 
 
-def _prize(winner: DataFrame, product: int, rules: PromotionRules) -> DataFrame:
-    return winner.select(
+def _prize(winner: Column, product: int, rules: PromotionRules) -> Column:
+    return F.struct(
         F.lit(rules.prize_date).alias("tx_date"),
         F.lit(rules.prize_time).alias("tx_time"),
-        F.col("customer_id"),
+        winner["customer_id"].alias("customer_id"),
         F.lit(product).cast("bigint").alias("product_id"),
         F.lit(1.0).alias("quantity"),
         F.lit(0).cast(PROMO_AMOUNT).alias("amount"),
@@ -108,12 +108,22 @@ def _prize(winner: DataFrame, product: int, rules: PromotionRules) -> DataFrame:
     )
 
 
+def prizes(ledger: DataFrame, rules: PromotionRules = DEFAULT_RULES) -> DataFrame:
+    """One prize row for each of the two winners, both found in one aggregate."""
+    # The complement of the id orders ties from the smallest id up.
+    tie = F.bitwise_not("customer_id").alias("tie")
+    winners = customer_standing(ledger, rules).agg(
+        F.max(F.struct("tx_count", tie, "customer_id")).alias("frequent"),
+        F.max(F.when(F.col("total").isNotNull(), F.struct("total", tie, "customer_id"))).alias("spender"),
+    )
+    frequent = F.when(F.col("frequent").isNotNull(), _prize(F.col("frequent"), rules.frequent_prize_product, rules))
+    spender = F.when(F.col("spender").isNotNull(), _prize(F.col("spender"), rules.spender_prize_product, rules))
+    return winners.select(F.inline(F.array_compact(F.array(frequent, spender))))
+
+
 def promotion_ledger(ledger: DataFrame, rules: PromotionRules = DEFAULT_RULES) -> DataFrame:
     """Discounted sales, gifts, and one prize row for each of the two winners."""
-    prizes = _prize(most_frequent(ledger, rules), rules.frequent_prize_product, rules).unionByName(
-        _prize(biggest_spender(ledger, rules), rules.spender_prize_product, rules)
-    )
-    return sales_and_gifts(ledger, rules).unionByName(prizes)
+    return sales_and_gifts(ledger, rules).unionByName(prizes(ledger, rules))
 
 
 PROMOTED_SALES_SQL = """
@@ -164,10 +174,16 @@ FROM purchases p JOIN w ON p.customer_id = w.customer_id
 
 def new_gift_recipients(ledger: DataFrame, rules: PromotionRules = DEFAULT_RULES) -> DataFrame:
     """Customers holding the gift product only through the offer, with their promoted rows."""
+    earned = F.coalesce(earns_gift(rules), F.lit(False))
+    held = F.col("product_id") == F.lit(rules.gift_product)
+    fresh = (
+        ledger.where(earned | held)
+        .groupBy("customer_id")
+        .agg(F.bool_or(held).alias("held"))
+        .where(~F.col("held"))
+        .select("customer_id")
+    )
     promoted = sales_and_gifts(ledger, rules)
-    before = ledger.where(F.col("product_id") == F.lit(rules.gift_product)).select("customer_id").distinct()
-    after = promoted.where(F.col("product_id") == F.lit(rules.gift_product)).select("customer_id").distinct()
-    fresh = after.join(before, "customer_id", "left_anti")
     return promoted.join(fresh, "customer_id", "left_semi").select(
         "customer_id", "tx_date", "tx_time", "product_id", "quantity", "amount", "line_kind"
     )

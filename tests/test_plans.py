@@ -76,3 +76,9 @@ def test_partial_aggregation_for_hot_keys(spark, sf0001):
 def test_promotion_ledger_scans_once_for_sales_and_gifts(spark, sf0001):
     plan = _plan(PR.sales_and_gifts(read_table(spark, sf0001, "purchases")))
     assert plan.count("Scan parquet") == 1 and "Generate inline" in plan
+
+
+def test_promotions_scan_the_ledger_twice(spark, sf0001):
+    ledger = read_table(spark, sf0001, "purchases")
+    for job in (PR.promotion_ledger, PR.new_gift_recipients):
+        assert len(re.findall(r"FileScan parquet", _plan(job(ledger)))) == 2
