@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import line_templates, mixing, packing, quality, simhash
-from quarry.llm.common import store
 from quarry.llm.queries import tokenizer_definition
-from quarry.session import read_table
+from quarry.session import read_table, store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,22 +1,11 @@
-"""Shared steps: stored intermediate tables and connected components."""
+"""Connected components of a table of links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import scratch_path
-
-
-def store(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
-
-    Later steps then start from the stored rows: they are neither computed
-    again per branch nor lost with an executor.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from quarry.session import store
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

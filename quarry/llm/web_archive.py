@@ -23,9 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import store
 from quarry.operators.joins import bounded_broadcast
-from quarry.session import default_parallelism, scratch_path
+from quarry.session import default_parallelism, scratch_path, store
 
 _END = "\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
