@@ -182,14 +182,10 @@ def daily_product_sales_grid(ledger: DataFrame, products: DataFrame) -> DataFram
     if lo is None:
         return ledger.sparkSession.createDataFrame([], schema)
     grid = products.select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"), "product_id")
-    sales = (
-        ledger.join(products.select("product_id"), "product_id", "left_semi")
-        .groupBy(day.alias("day"), "product_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum("quantity"), F.lit(0.0)).cast("double").alias("units"),
-            money_sum("amount").alias("amount"),
-        )
+    sales = ledger.groupBy(day.alias("day"), "product_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("quantity"), F.lit(0.0)).cast("double").alias("units"),
+        money_sum("amount").alias("amount"),
     )
     return grid.join(sales, ["day", "product_id"], "left").select(
         "day",
