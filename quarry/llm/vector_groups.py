@@ -3,10 +3,11 @@
 Vectors are compared within their label. Each label's distinct vectors are cut
 into shards of bounded size; each shard gets a layered graph, and every vector
 of the label searches every shard. A search keeps a beam of the best vectors
-seen. Beams widen for searches whose answers fill them, and for the whole shard
-until an audit against brute force finds enough of the true links; a beam as
-wide as the shard is an exact comparison. Links are verified by their cosine
-in double precision and joined to groups.
+seen. Searches whose answers fill it are repeated as exact comparisons, and it
+widens for the whole shard until an audit against brute force finds enough of
+the true links. Where links are too rare to judge the search by them, the shard
+is compared exactly. Links are verified by their cosine in double precision and
+joined to groups.
 """
 
 from __future__ import annotations
@@ -116,50 +117,62 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def linked_pairs(queries: np.ndarray, vectors: np.ndarray, at_least: float, recall: float, audits: int = 64):
-    """Pairs (query, vector) with a cosine of at least ``at_least``, in blocks.
+def linked_pairs(
+    queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, there: np.ndarray, at_least: float, recall: float, audits: int = 256
+):
+    """Pairs (query, vector) of different ids with a cosine of at least ``at_least``, in blocks.
 
-    ``queries`` and ``vectors`` hold unit rows in double precision. ``audits``
-    queries are compared with all vectors; the beam doubles until the search
-    finds the share ``recall`` of their links.
+    ``queries`` and ``vectors`` hold unit rows in double precision, ``own`` and
+    ``there`` their ids. Queries are compared with all vectors, in random order,
+    until ``audits`` of them have a few links; if there are not so many, that
+    was an exact comparison of all. The others are searched for with a beam that
+    doubles until it finds the share ``recall`` of the links known by then.
     """
-    def exact(rows: np.ndarray):
-        for start in range(0, len(rows), 512):
-            block = rows[start : start + 512]
-            a, b = np.nonzero(queries[block] @ vectors.T >= at_least)
-            yield block[a], b
+    def exact(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        a, b = np.nonzero(queries[block] @ vectors.T >= at_least)
+        other = own[block[a]] != there[b]
+        return block[a[other]], b[other]
+
+    beam, done, few = 16, 0, 0
+    order = np.random.default_rng(7).permutation(len(queries))
+    expected: dict[int, int] = {}
+    while done < len(order) and (few < audits or beam >= len(vectors)):
+        a, b = exact(order[done : done + 512])
+        yield a, b
+        done += 512
+        linked, counts = np.unique(a, return_counts=True)
+        expected.update(zip(linked.tolist(), counts.tolist()))
+        few += int((2 * (counts + 1) < beam).sum())
+    if done >= len(order):
+        return
 
     graph = SmallWorld(vectors.astype(np.float32))
     rough = queries.astype(np.float32)
-    sample = np.unique(np.linspace(0, len(queries) - 1, min(audits, len(queries))).astype(int))
-    expected = {i: 0 for i in sample.tolist()}
-    for a, _ in exact(sample):
-        for i, n in zip(*np.unique(a, return_counts=True)):
-            expected[int(i)] = int(n)
 
-    def search(i: int, beam: int) -> tuple[list[int], bool]:
-        found = [x for s, x in graph.nearest(rough[i], beam) if s >= at_least - 1e-5]
-        return found, 2 * len(found) >= beam
+    def search(i: int) -> tuple[np.ndarray, bool]:
+        """The links found for a query, and whether they crowd the beam."""
+        found = np.array([x for s, x in graph.nearest(rough[i], beam) if s >= at_least - 1e-5], int)
+        sure = (vectors[found] @ queries[i] >= at_least) & (there[found] != own[i])
+        return found[sure], 2 * len(found) >= beam
 
-    beam = 16
     while beam < len(vectors):
-        tried = {i: search(i, beam) for i in expected}
-        wanted = sum(n for i, n in expected.items() if not tried[i][1])
-        if sum(min(len(f), expected[i]) for i, (f, full) in tried.items() if not full) >= recall * wanted:
+        tried = [(len(found), n) for i, n in expected.items() for found, full in [search(i)] if not full]
+        found, known = np.array(tried, float).reshape(-1, 2).T
+        # By links and by queries: neither many small groups nor a few larger ones may hide the others' losses.
+        if len(tried) and found.sum() >= recall * known.sum() and (found / known).mean() >= recall:
             break
         beam *= 2
     crowded, a, b = [], [], []
-    for i in range(len(queries)):
-        found, full = search(i, beam) if beam < len(vectors) else ([], True)
+    for i in order[done:].tolist():
+        found, full = search(i) if beam < len(vectors) else ((), True)
         if full:
             crowded.append(i)
         else:
             a += [i] * len(found)
-            b += found
-    a, b = np.array(a, int), np.array(b, int)
-    sure = np.einsum("ij,ij->i", queries[a], vectors[b]) >= at_least
-    yield a[sure], b[sure]
-    yield from exact(np.array(crowded, int))
+            b += found.tolist()
+    yield np.array(a, int), np.array(b, int)
+    for start in range(0, len(crowded), 512):
+        yield exact(np.array(crowded[start : start + 512]))
 
 
 def _search_tile(at_least: float, recall: float):
@@ -173,9 +186,7 @@ def _search_tile(at_least: float, recall: float):
         if len(nodes) and len(asking):
             own, there = np.searchsorted(ids, asking["id"]), np.searchsorted(ids, nodes["id"])
             copies = nodes["copies"].to_numpy()
-            for a, b in linked_pairs(_unit(asking["embedding"]), _unit(nodes["embedding"]), at_least, recall):
-                other = own[a] != there[b]
-                a, b = a[other], b[other]
+            for a, b in linked_pairs(_unit(asking["embedding"]), _unit(nodes["embedding"]), own, there, at_least, recall):
                 links += np.bincount(own[a], weights=copies[b], minlength=len(ids)).astype(np.int64)
                 group = join_groups(group, own[a], there[b])
         keep = (links > 0) | (group != np.arange(len(ids)))

@@ -57,6 +57,29 @@ def test_vector_groups_match_brute_force(spark, odd_vectors):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (len(links.get(i, ())), g, g == i) for i, g in group.items()}
 
 
+def planted_pairs(count, pairs):
+    """Unrelated vectors, the first ``pairs`` of them with a near copy at the end."""
+    rng = np.random.default_rng(8)
+    rows = rng.standard_normal((count, 128))
+    return np.concatenate([rows, rows[:pairs] + 0.1 * rng.standard_normal((pairs, 128))]).astype(np.float32)
+
+
+def test_rare_near_copies_are_all_found_in_wide_shards(spark):
+    rows = planted_pairs(7800, 200)
+    table = vectors(spark, [(i, v, 0) for i, v in enumerate(rows.tolist())])
+    got = vector_groups.near_duplicate_vectors(table, shard_rows=4000).where("n_links > 0").collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(i + n, 1, i) for i in range(200) for n in (0, 7800)}
+
+
+def test_beam_widens_until_most_near_copies_are_found():
+    rows = planted_pairs(2000, 1000).astype(float)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    ids = np.arange(len(rows))
+    found = {pair for a, b in vector_groups.linked_pairs(rows, rows, ids, ids, 0.98, 0.98) for pair in zip(a.tolist(), b.tolist())}
+    true = {(i, i + 2000) for i in range(1000)} | {(i + 2000, i) for i in range(1000)}
+    assert found <= true and len(found) >= 0.97 * len(true)
+
+
 def test_small_world_search_finds_nearly_all_neighbours():
     rng = np.random.default_rng(2)
     rows = rng.standard_normal((1500, 16)).astype(np.float32)
