@@ -1,8 +1,8 @@
 """URL verdicts from rules and, where none fits, from the host link graph.
 
 Rules judge the urls they fit. A host inherits trust from the hosts that link
-to it, starting from those whose pages the rules allow, and distrust from the
-hosts it links to, starting from those whose pages the rules block: personalised
+to it, starting from those whose urls the rules allow, and distrust from the
+hosts it links to, starting from those whose urls the rules block: personalised
 PageRank along the links, and against them. A host with clearly more distrust
 than trust is blocked.
 """
@@ -46,12 +46,31 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(fits(rule), F.lit(rule)) for rule in ordered], F.lit(None).cast("string"))
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """Links between different hosts: ``source``, ``target`` and the number of links."""
+def by_rule(rule: Column, rules: dict[str, str]) -> Column:
+    """The verdict of a fitting rule; null without one."""
+    return reduce(lambda found, name: found.when(rule == name, F.lit(rules[name])), rules, F.when(F.lit(False), F.lit("")))
+
+
+def share(verdict: Column, wanted: str) -> Column:
+    """The share of rows with the ``wanted`` verdict."""
+    return F.avg(F.when(verdict == wanted, 1.0).otherwise(0.0))
+
+
+def host_links(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """Links between different hosts.
+
+    Returns ``source``, ``target``, the number of ``links`` and the shares of
+    them whose urls the rules allow and block, ``trust`` and ``distrust``.
+    """
     found = pages.select(host_of(F.col("url")).alias("source"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("link"))
-    target = host_of(F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).otherwise(F.col("link")))
-    links = found.select("source", target.alias("target")).where("source <> target and source <> '' and target <> ''")
-    return links.groupBy("source", "target").agg(F.count(F.lit(1)).alias("links"))
+    url = F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).otherwise(F.col("link"))
+    links = found.select("source", host_of(url).alias("target"), path_of(url).alias("path"))
+    links = links.where("source <> target and source <> '' and target <> ''")
+    verdict = by_rule(fitting_rule(F.col("target"), F.col("path"), rules), rules)
+    links = links.select("source", "target", verdict.alias("verdict"))
+    return links.groupBy("source", "target").agg(
+        F.count(F.lit(1)).alias("links"), share(F.col("verdict"), "allow").alias("trust"), share(F.col("verdict"), "block").alias("distrust")
+    )
 
 
 def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, rounds: int = 50) -> DataFrame:
@@ -95,18 +114,20 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], margin: float = 0.5, dam
     longest fitting rule, or else ``block`` for hosts whose distrust exceeds
     their trust by ``margin``, and ``allow`` for all others, urls without host
     included. A host starts with the shares of its pages that rules allow and
-    block, so one whose pages are all blocked has a distrust of at least 1.
+    block, and one without pages with those of the links to it. One that is all
+    blocked has a distrust of at least 1.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    by_rule = reduce(lambda found, rule: found.when(F.col("rule") == rule, F.lit(rules[rule])), rules, F.when(F.lit(False), F.lit("")))
-    judged = judged.withColumn("by_rule", by_rule)
-
-    def share(verdict: str) -> Column:
-        return F.avg(F.when(F.col("by_rule") == verdict, 1.0).otherwise(0.0))
-
-    seeds = judged.where("host <> ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
-    scores = spread(seeds, store(host_links(pages), "host-links"), damping)
+    judged = judged.withColumn("by_rule", by_rule(F.col("rule"), rules))
+    links = store(host_links(pages, rules), "host-links")
+    crawled = judged.where("host <> ''").groupBy("host").agg(
+        share(F.col("by_rule"), "allow").alias("trust"), share(F.col("by_rule"), "block").alias("distrust")
+    )
+    mean = [(F.sum(F.col(c) * F.col("links")) / F.sum("links")).alias(c) for c in ("trust", "distrust")]
+    linked = links.groupBy(F.col("target").alias("host")).agg(*mean)
+    seeds = crawled.union(linked.join(crawled.select("host"), "host", "left_anti"))
+    scores = spread(seeds, links, damping)
     bad = store(scores.where(F.col("distrust") - F.col("trust") >= margin).select(F.col("host").alias("bad_host")), "blocked-hosts")
     out = judged.join(bounded_broadcast(bad), F.col("host") == F.col("bad_host"), "left")
     by_links = F.when(F.col("bad_host").isNotNull(), "block").otherwise("allow")

@@ -129,6 +129,19 @@ def test_urls_are_judged_by_rules_then_links(spark):
     assert link_trust.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def verdicts(spark, rows):
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    return {r.host: r.verdict for r in link_trust.judge_urls(pages, RULES).collect()}
+
+
+def test_rules_judge_hosts_that_are_only_linked_to(spark):
+    got = verdicts(spark, [
+        ("http://farm.info/", "<a href='http://evil.net/a'>"), ("http://fan.info/", "<a href='http://good.org/fr/'>"),
+        ("http://second.info/", "<a href='//farm.info/'>"),
+    ])
+    assert got == {"farm.info": "block", "fan.info": "allow", "second.info": "block"}
+
+
 def cheapest(roles):
     """Least cost by trying every legal order of output turns."""
     best = {3: 0}
