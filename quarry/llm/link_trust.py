@@ -1,10 +1,11 @@
 """URL verdicts from rules and, where none fits, from the host link graph.
 
 Rules judge the urls they fit. A host inherits trust from the hosts that link
-to it, starting from those whose urls the rules allow, and distrust from the
-hosts it links to, starting from those whose urls the rules block: personalised
-PageRank along the links, and against them. A host with clearly more distrust
-than trust is blocked.
+to it, starting from those whose urls the rules allow: personalised PageRank
+along the links. It inherits distrust from the hosts it links to, starting from
+those whose urls the rules block: the chance that a walk along the links ends at
+one of them, which does not depend on how many other hosts link there. A host
+with clearly more distrust than trust is blocked.
 """
 
 from __future__ import annotations
@@ -76,16 +77,19 @@ def host_links(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, rounds: int = 50) -> DataFrame:
     """Trust and distrust of every host.
 
-    ``seeds`` holds ``host``, ``trust`` and ``distrust``. Each round gives a
-    host its own seed and the damped shares of its neighbours: trust comes from
-    hosts that link to it, distrust from hosts it links to. Stops when no
-    value changes by more than ``tolerance``.
+    ``seeds`` holds ``host``, ``trust`` and ``distrust``, from 0 to 1. Trust is a
+    host's own seed and what the hosts that link to it pass on: each deals its
+    damped trust to its links. Distrust is a host's own seed and, for the rest
+    up to 1, the damped mean distrust over its links. Stops when no value
+    changes by more than ``tolerance``.
     """
     forward = links.selectExpr("source as giver", "target as taker", "links", "'trust' as kind")
     backward = links.selectExpr("target as giver", "source as taker", "links", "'distrust' as kind")
     flows = forward.union(backward)
-    given = flows.groupBy("giver", "kind").agg(F.sum("links").alias("all_links"))
-    flows = store(flows.join(given, ["giver", "kind"]).select("giver", "taker", "kind", (F.col("links") / F.col("all_links")).alias("share")), "host-flows")
+    source = F.when(F.col("kind") == "trust", F.col("giver")).otherwise(F.col("taker"))
+    made = links.groupBy("source").agg(F.sum("links").alias("all_links"))
+    flows = flows.withColumn("source", source).join(made, "source")
+    flows = store(flows.select("giver", "taker", "kind", (F.col("links") / F.col("all_links")).alias("share")), "host-flows")
     own = seeds.select("host", F.expr("stack(2, 'trust', trust, 'distrust', distrust) as (kind, seed)"))
     linked = flows.select(F.col("taker").alias("host"), "kind", F.lit(0.0).alias("seed"))
     own = store(own.union(linked).groupBy("host", "kind").agg(F.sum("seed").alias("seed")), "host-seeds")
@@ -96,7 +100,8 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance:
         ).agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
         before = state.select("host", "kind", F.col("score").alias("before"))
         after = own.join(inflow, ["host", "kind"], "left").join(before, ["host", "kind"])
-        after = after.withColumn("score", F.col("seed") + damping * F.coalesce("inflow", F.lit(0.0)))
+        room = F.when(F.col("kind") == "trust", 1.0).otherwise(1.0 - F.col("seed"))
+        after = after.withColumn("score", F.col("seed") + room * damping * F.coalesce("inflow", F.lit(0.0)))
         after = store(after.select("host", "kind", "seed", "score", F.abs(F.col("score") - F.col("before")).alias("change")), "host-scores")
         state = after.drop("change")
         if after.agg(F.max("change")).first()[0] <= tolerance:
@@ -115,7 +120,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], margin: float = 0.5, dam
     their trust by ``margin``, and ``allow`` for all others, urls without host
     included. A host starts with the shares of its pages that rules allow and
     block, and one without pages with those of the links to it. One that is all
-    blocked has a distrust of at least 1.
+    blocked has a distrust of 1, and hosts that link to nothing else have
+    ``damping``, however many they are.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))

@@ -142,6 +142,14 @@ def test_rules_judge_hosts_that_are_only_linked_to(spark):
     assert got == {"farm.info": "block", "fan.info": "allow", "second.info": "block"}
 
 
+def test_link_farms_are_blocked_however_many_they_are(spark):
+    farms = [(f"http://farm{i}.info/", "<a href='http://bad.net/'>") for i in range(1500)]
+    ring = [(f"http://ring{i}.info/", f"<a href='http://farm{i}.info/'>") for i in range(3)]
+    paper = ("http://paper.info/", "<a href='http://bad.net/'>" + "".join(f"<a href='http://other{i}.info/'>" for i in range(9)))
+    got = verdicts(spark, [*farms, *ring, paper, ("http://bad.net/", "")])
+    assert got.pop("paper.info") == "allow" and len(got) == 1504 and set(got.values()) == {"block"}
+
+
 def cheapest(roles):
     """Least cost by trying every legal order of output turns."""
     best = {3: 0}
