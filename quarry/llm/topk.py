@@ -146,10 +146,13 @@ def top_products(
     go by the smaller ``vec_id``. Shorter vectors count as padded with zeros.
     Rows with a null ``vec_id`` take no part; a row with the query's own id is never
     its answer.
-    A query with fewer than ``k`` other rows gets all of them.
+    A query with fewer than ``k`` other rows gets all of them. Rows that repeat a
+    ``vec_id`` and its vector count once, as a query if one of them is marked; an
+    id must not stand for different vectors.
     """
     usable = rows.select("vec_id", quantised(F.col("embedding"), scale).alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-    usable = store(usable.where("v is not null and vec_id is not null"), "quantised-vectors")
+    usable = usable.where("v is not null and vec_id is not null").groupBy("vec_id", "v").agg(F.max("asks").alias("asks"))
+    usable = store(usable, "quantised-vectors")
     among_equal = Window.partitionBy("v").orderBy("vec_id")
     smallest = usable.select("vec_id", "v").withColumn("n", F.row_number().over(among_equal)).where(F.col("n") <= k + 1)
     vectors = smallest.groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("id", F.col("ids")[0])

@@ -45,6 +45,13 @@ def test_top_products_match_brute_force(spark, odd_vectors):
     assert not got
 
 
+def test_repeated_rows_count_once_among_top_products(spark):
+    rows = [(i, [1.0, float(i % 7)], 0) for i in range(60)]
+    asks = F.col("vec_id").isin(0, 6)
+    once, repeated = (sorted(topk.top_products(vectors(spark, r), asks, k=20).collect()) for r in (rows, rows + rows[:14] * 30))
+    assert repeated == once and len(once) == 40
+
+
 def test_vector_groups_match_brute_force(spark, odd_vectors):
     unit = {i: np.array(v, float) / np.linalg.norm(v) for i, v, l in odd_vectors if v and None not in v and np.isfinite(v).all() and any(v) and l is not None}
     label = {i: l for i, _, l in odd_vectors}
