@@ -6,7 +6,8 @@ words, then by their leading words, then by what is left once a variable field
 is ignored. Words with digits are variable everywhere. In longer lines one
 stretch of words after the leading quarter may vary too: such a line has one
 leaf for each of the three stretches, and lines that share a leaf share a
-template.
+template. Rows of numbers share their form but not their content: where few
+words or no more than half of a line are fixed, only equal lines share a leaf.
 
 A template that occurs in several documents stays in the one with the smallest
 id and is dropped from the others, so repeated text survives once.
@@ -25,22 +26,42 @@ _LONG_LINE = 8
 
 
 def leaves(line: Column, least_words: int) -> Column:
-    """The tree leaves of a line as hashes; none for a line of fewer words."""
+    """The tree leaves of a line as hashes; none for a line of fewer words.
+
+    A leaf stands for the exact line unless it fixes at least ``least_words``
+    words and more than half of the line.
+    """
     fixed = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(line)
     words = F.split(F.trim(fixed), r"\s+")
 
     def of(words: Column) -> Column:
         count = F.size(words)
         step = F.floor(count / 4).cast("int")
-        lead, second, third = (F.xxhash64(F.slice(words, 1 + i * step, step)) for i in range(3))
-        last = F.xxhash64(F.slice(words, 1 + 3 * step, count - 3 * step))
+        stretches = [F.slice(words, 1 + i * step, step) for i in range(3)] + [F.slice(words, 1 + 3 * step, count - 3 * step)]
+        lead, second, third, last = (F.xxhash64(part) for part in stretches)
         some = F.array(
             F.xxhash64(count, F.lit(1), lead, third, last),
             F.xxhash64(count, F.lit(2), lead, second, last),
             F.xxhash64(count, F.lit(3), lead, second, third),
         )
+        exact = F.xxhash64(F.lit("exact"), F.trim(line))
+
+        def enough(known: Column) -> Column:
+            return (known >= least_words) & (2 * known > count)
+
+        def known(part: Column) -> Column:
+            return F.size(F.array_remove(part, "<*>"))
+
+        def checked(leaves: Column) -> Column:
+            kept = [(0, 2, 3), (0, 1, 3), (0, 1, 2)]
+            return F.array(*[F.when(enough(sum(known(stretches[k]) for k in parts)), leaves[i]).otherwise(exact) for i, parts in enumerate(kept)])
+
         none = F.array().cast("array<bigint>")
-        return F.when(count < least_words, none).when(count < _LONG_LINE, F.array(F.xxhash64(words))).otherwise(some)
+        plain = ~F.array_contains(words, "<*>")
+        short = F.when(plain | enough(known(words)), F.xxhash64(words)).otherwise(exact)
+        # The last stretch is the longest: if enough is fixed without as many words, no leaf needs a closer look.
+        long = F.when(plain | enough(known(words) - (count - 3 * step)), some).otherwise(F.transform(F.array(some), checked)[0])
+        return F.when(count < least_words, none).when(count < _LONG_LINE, F.array(short)).otherwise(long)
 
     return F.transform(F.array(words), of)[0]
 

@@ -154,6 +154,17 @@ def test_recurring_templates_stay_in_the_first_document(spark):
     assert all(got[i].text == t and got[i].dropped_lines == [] for i, t, _ in rows if i != 6)
 
 
+def test_rows_of_numbers_recur_only_if_they_are_equal(spark):
+    tables = [  # made-up figures
+        "1990 3.2 4.5 6.1\nBerlin 3.2 4.5 6.1 7.7 8.8 9.0 1.1\nTotal sales of Berlin 1 2 3 4\nUnited Kingdom of Great Britain 1 2 3 4 5 6 7 8 9",
+        "17 20 31 44\nBerlin 1.2 2.5 3.1 4.7 5.8 6.0 7.1\nTotal sales of Berlin 5 6 7 8\nUnited Kingdom of Great Britain 9 8 7 6 5 4 3 2 1",
+    ]
+    same = "\n1 2 3 4\n1 2 3 4 5 6 7 8 9\nPrinted on page 7 of this book"
+    rows = [(1, tables[0] + same, "a"), (2, tables[1] + same.replace("page 7", "page 8"), "a")]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: tables[1]}
+
+
 def test_quality_votes_on_held_out_texts(spark):
     rng = np.random.default_rng(3)
     rows, marks = [], []
