@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
+    centroids,
     chat_repair,
+    language,
     line_templates,
     link_trust,
     mixing,
@@ -87,3 +89,14 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def repaired_conversations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every conversation with its turns in legal order, rendered in the chat format."""
     return chat_repair.repair_conversations(read_table(spark, base_dir, "conversations"))
+
+
+def clustered_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector with its cluster of 8, after 10 rounds, and its distance to the centroid."""
+    return centroids.cluster_vectors(read_table(spark, base_dir, "embeddings"), clusters=8, rounds=10)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that name one."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return language.identify_languages(read_table(spark, base_dir, "documents"), held_out)
