@@ -69,7 +69,11 @@ def gram_hashes(codes: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.nd
 
 
 def _count_grams(is_letter: np.ndarray):
-    """Task function: how often each n-gram occurs in a language, and in how many of its texts."""
+    """Task function: each n-gram's share of a language's texts, and in how many of them it occurs.
+
+    The n-grams of a text share 2^32 evenly, so one very long text counts no
+    more than any other.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -77,15 +81,17 @@ def _count_grams(is_letter: np.ndarray):
                 for codes, rows in letter_blocks(texts, is_letter):
                     for length in _LENGTHS:
                         hashes, row = gram_hashes(codes, rows, length)
+                        shares = (1 << 32) // np.maximum(np.bincount(row, minlength=len(texts)), 1)
                         order = np.lexsort((row, hashes))
                         hashes, row = hashes[order], row[order]
                         first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
                         new_text = np.ones(len(row), np.int64)
                         new_text[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
-                        yield pd.DataFrame({
-                            "gram": hashes[first].view(np.int64), "times": np.diff(first, append=len(row)),
-                            "texts": np.add.reduceat(new_text, first) if len(first) else [], "lang": language, "length": length,
-                        })
+                        if len(first):
+                            yield pd.DataFrame({
+                                "gram": hashes[first].view(np.int64), "part": np.add.reduceat(shares[row], first),
+                                "texts": np.add.reduceat(new_text, first), "lang": language, "length": length,
+                            })
 
     return run
 
@@ -141,8 +147,9 @@ def learn_languages(
 
     About ``per_language`` texts of each language, chosen by their hash, are read
     in full, repeated ones once. An n-gram belongs to a language if it makes up
-    ``least_rate`` of those of its length and occurs in ``least_texts`` texts (all,
-    if there are fewer), unless another language uses it ``lead`` times as often.
+    ``least_rate`` of those of its length in an average text and occurs in
+    ``least_texts`` texts (all, if there are fewer), unless another language uses
+    it ``lead`` times as often.
     The rate bounds the n-grams of a language and with them the filter.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
@@ -153,16 +160,16 @@ def learn_languages(
     languages = sorted(known, key=lambda lang: (-known[lang], lang))
     rows = [(i, lang, per_language / known[lang], min(least_texts, known[lang])) for i, lang in enumerate(languages)]
     # One row per language.
-    numbers = F.broadcast(labelled.sparkSession.createDataFrame(rows, "number int, lang string, part double, least int"))
+    numbers = F.broadcast(labelled.sparkSession.createDataFrame(rows, "number int, lang string, chosen double, least int"))
     steps, is_letter = 1 << 30, letter_table()
-    chosen = labelled.join(numbers, "lang").where(F.pmod(F.xxhash64("text"), F.lit(steps)) < F.col("part") * steps)
+    chosen = labelled.join(numbers, "lang").where(F.pmod(F.xxhash64("text"), F.lit(steps)) < F.col("chosen") * steps)
     counts = chosen.select("lang", "text").distinct().mapInPandas(
-        _count_grams(is_letter), "gram long, times long, texts long, lang string, length int"
+        _count_grams(is_letter), "gram long, part long, texts long, lang string, length int"
     )
-    counts = counts.groupBy("lang", "length", "gram").agg(F.sum("times").alias("times"), F.sum("texts").alias("texts"))
+    counts = counts.groupBy("lang", "length", "gram").agg(F.sum("part").alias("part"), F.sum("texts").alias("texts"))
     counts = store(counts, "language-grams")
-    totals = counts.groupBy("lang", "length").agg(F.sum("times").alias("all_times"))
-    rates = counts.join(F.broadcast(totals), ["lang", "length"]).withColumn("rate", F.col("times") / F.col("all_times"))
+    totals = counts.groupBy("lang", "length").agg(F.sum("part").alias("whole"))
+    rates = counts.join(F.broadcast(totals), ["lang", "length"]).withColumn("rate", F.col("part") / F.col("whole"))
     highest = rates.groupBy("gram").agg(F.max("rate").alias("highest"))
     common = rates.where(F.col("rate") >= least_rate).join(highest, "gram").where(F.col("rate") * lead > F.col("highest"))
     common = common.join(numbers, "lang").where("texts >= least").select("gram", "number").toPandas()
