@@ -7,9 +7,11 @@ Each function takes a session and the folder holding ``repo_events.parquet``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.functions.time import utc_date
 from quarry.plans import activity as A
-from quarry.plans import history, influence
+from quarry.plans import cores, funnel, history, influence, reach, roster, similarity
 from quarry.session import read_table, scratch_path
 
 
@@ -107,3 +109,32 @@ def roster_churn(spark: SparkSession, base: str) -> DataFrame:
 
 def account_influence(spark: SparkSession, base: str) -> DataFrame:
     return influence.account_influence(_events(spark, base))
+
+
+def pushes_while_member(spark: SparkSession, base: str) -> DataFrame:
+    return roster.pushes_while_member(read_table(spark, base, "event_history"), read_table(spark, base, "roster_snapshots"))
+
+
+def member_survival(spark: SparkSession, base: str) -> DataFrame:
+    return roster.member_survival(read_table(spark, base, "roster_snapshots"))
+
+
+def account_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return funnel.account_funnel(read_table(spark, base, "event_history"), within_days=7)
+
+
+def rolling_distinct_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Store the sketches of all days but the last, add the last day, then merge them."""
+    events, path = read_table(spark, base, "event_history"), scratch_path(spark, "daily-accounts")
+    last_day = events.agg(utc_date(F.max("created_at"))).scalar()
+    reach.add_days(events.where(utc_date(F.col("created_at")) < last_day), path)
+    reach.add_days(events, path)
+    return reach.rolling_distinct(spark, path, days=28)
+
+
+def collaboration_cores(spark: SparkSession, base: str) -> DataFrame:
+    return cores.collaboration_cores(_events(spark, base))
+
+
+def similar_repositories(spark: SparkSession, base: str) -> DataFrame:
+    return similarity.similar_repositories(_events(spark, base), min_similarity=0.5, min_fans=2)

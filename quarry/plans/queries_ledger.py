@@ -16,7 +16,7 @@ from quarry.plans import catalog as C
 from quarry.plans import ledger as L
 from quarry.plans import profiling as P
 from quarry.plans import promotions as PR
-from quarry.plans import stock
+from quarry.plans import levels, rollup, sequences, stock
 from quarry.session import read_table
 
 
@@ -32,6 +32,21 @@ def _customers(spark: SparkSession, base: str) -> DataFrame:
     return _ledger(spark, base).select("customer_id").distinct()
 
 
+# Trends and reports
+
+
+def purchase_sequences(spark, base):
+    return sequences.purchase_sequences(_ledger(spark, base), min_share=0.1, excluded=(1000,))
+
+
+def spend_change_points(spark, base):
+    return levels.spend_change_points(_ledger(spark, base))
+
+
+def sales_rollup(spark, base):
+    return rollup.sales_rollup(_ledger(spark, base), _products(spark, base))
+
+
 # Stock planning
 
 
