@@ -4,8 +4,9 @@ Rules judge the urls they fit. A host inherits trust from the hosts that link
 to it, starting from those whose urls the rules allow: personalised PageRank
 along the links. It inherits distrust from the hosts it links to, starting from
 those whose urls the rules block: the chance that a walk along the links ends at
-one of them, which does not depend on how many other hosts link there. A host
-with clearly more distrust than trust is blocked.
+one of them, which does not depend on how many other hosts link there. A host is
+blocked if its distrust reaches a threshold. Trust raises that, but not so far that
+a host could link to little else than blocked ones.
 """
 
 from __future__ import annotations
@@ -74,14 +75,15 @@ def host_links(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     )
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, rounds: int = 50) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Trust and distrust of every host.
 
     ``seeds`` holds ``host``, ``trust`` and ``distrust``, from 0 to 1. Trust is a
     host's own seed and what the hosts that link to it pass on: each deals its
     damped trust to its links. Distrust is a host's own seed and, for the rest
     up to 1, the damped mean distrust over its links. Stops when no value
-    changes by more than ``tolerance``.
+    changes by more than ``tolerance``, relative to its size if that is above 1;
+    what is passed on shrinks with every round, so it always comes to that.
     """
     forward = links.selectExpr("source as giver", "target as taker", "links", "'trust' as kind")
     backward = links.selectExpr("target as giver", "source as taker", "links", "'distrust' as kind")
@@ -94,7 +96,8 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance:
     linked = flows.select(F.col("taker").alias("host"), "kind", F.lit(0.0).alias("seed"))
     own = store(own.union(linked).groupBy("host", "kind").agg(F.sum("seed").alias("seed")), "host-seeds")
     state = own.withColumn("score", F.col("seed"))
-    for _ in range(rounds if flows.take(1) else 0):
+    moving = bool(flows.take(1))
+    while moving:
         inflow = flows.join(state, (F.col("giver") == F.col("host")) & (flows.kind == state.kind)).groupBy(
             F.col("taker").alias("host"), flows.kind.alias("kind")
         ).agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
@@ -102,23 +105,23 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance:
         after = own.join(inflow, ["host", "kind"], "left").join(before, ["host", "kind"])
         room = F.when(F.col("kind") == "trust", 1.0).otherwise(1.0 - F.col("seed"))
         after = after.withColumn("score", F.col("seed") + room * damping * F.coalesce("inflow", F.lit(0.0)))
-        after = store(after.select("host", "kind", "seed", "score", F.abs(F.col("score") - F.col("before")).alias("change")), "host-scores")
+        after = store(after.select("host", "kind", "seed", "score", (F.abs(F.col("score") - F.col("before")) / F.greatest("score", F.lit(1.0))).alias("change")), "host-scores")
         state = after.drop("change")
-        if after.agg(F.max("change")).first()[0] <= tolerance:
-            break
+        moving = after.agg(F.max("change")).first()[0] > tolerance
     return state.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0)).alias("distrust"),
     )
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], margin: float = 0.5, damping: float = 0.85) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], threshold: float = 0.5, trusted_threshold: float = 0.75, damping: float = 0.85) -> DataFrame:
     """A verdict for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``: that of the
-    longest fitting rule, or else ``block`` for hosts whose distrust exceeds
-    their trust by ``margin``, and ``allow`` for all others, urls without host
-    included. A host starts with the shares of its pages that rules allow and
+    longest fitting rule, or else ``block`` for hosts whose distrust reaches their
+    threshold, and ``allow`` for all others, urls without host included. It rises
+    from ``threshold`` without trust to ``trusted_threshold`` with a trust of 1 and
+    more. A host starts with the shares of its pages that rules allow and
     block, and one without pages with those of the links to it. One that is all
     blocked has a distrust of 1, and hosts that link to nothing else have
     ``damping``, however many they are.
@@ -134,7 +137,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], margin: float = 0.5, dam
     linked = links.groupBy(F.col("target").alias("host")).agg(*mean)
     seeds = crawled.union(linked.join(crawled.select("host"), "host", "left_anti"))
     scores = spread(seeds, links, damping)
-    bad = store(scores.where(F.col("distrust") - F.col("trust") >= margin).select(F.col("host").alias("bad_host")), "blocked-hosts")
+    own = threshold + (trusted_threshold - threshold) * F.least("trust", F.lit(1.0))
+    bad = store(scores.where(F.col("distrust") >= own).select(F.col("host").alias("bad_host")), "blocked-hosts")
     out = judged.join(bounded_broadcast(bad), F.col("host") == F.col("bad_host"), "left")
     by_links = F.when(F.col("bad_host").isNotNull(), "block").otherwise("allow")
     return out.select("page_id", "host", "path", "rule", F.coalesce("by_rule", by_links).alias("verdict"))

@@ -3,10 +3,9 @@
 Every source has a target number of words. Its documents are dealt into shards,
 and the words of the mix into blocks of equal size, which the shards of all
 sources compete for: a shard's claim on its k-th block is its share of the
-target divided by 2k - 1, and the highest claims win. With blocks of ``b``
-words, the winning claims are those of at least ``b / 2``, so each shard's whole
-number of blocks follows from its own target. The shard fills its blocks from
-its documents in a seeded order, all of them again if one pass is not enough.
+target divided by 2k - 1, and the highest claims win. That gives each shard a
+whole number of blocks. It fills them from its documents in a seeded order, all
+of them again if one pass is not enough.
 
 Only DataFrame functions are used.
 """
@@ -52,26 +51,62 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     )
 
 
+def block_quotas(shards: DataFrame, block_words: int) -> DataFrame:
+    """How many of the mix's blocks each shard gets, by Sainte-Laguë.
+
+    ``shards`` holds ``source``, ``shard`` and ``share``, the words it should give;
+    their sum fixes the number of blocks. A shard's claim on its k-th block is
+    ``share / (2k - 1)``, and the highest claims win, ties in order of source and
+    shard. All claims of ``d / 2`` and more come to ``round(share / d)`` blocks per
+    shard, so a few sums find two values of d close around the right number, and
+    only the claims between them are ranked. Adds ``blocks``.
+    """
+    share = F.col("share")
+    total, largest, count = shards.agg(F.sum(share), F.max(share), F.count(F.lit(1))).first()
+    wanted = round((total or 0.0) / block_words)
+    if not wanted:
+        return shards.withColumn("blocks", F.lit(0).cast("long"))
+
+    def won(divisor: float) -> Column:
+        return F.floor(share / divisor + 0.5)
+
+    low, high, sure = total / (wanted + count), 2.1 * largest, 0
+    for _ in range(4):
+        tried = [low * (high / low) ** (i / 33) for i in range(1, 33)]
+        sums = shards.agg(*[F.sum(won(d)) for d in tried]).first()
+        low = max([low] + [d for d, n in zip(tried, sums) if n >= wanted])
+        high, sure = min([(high, sure)] + [(d, n) for d, n in zip(tried, sums) if n <= wanted])
+    between = shards.where(won(low) > won(high)).select("source", "shard", share, F.explode(F.sequence(won(high) + 1, won(low))).alias("k"))
+    claim = share / (2 * F.col("k") - 1)
+    more = between.orderBy(claim.desc(), F.asc_nulls_last("source"), "shard", "k").limit(wanted - sure)
+    more = more.groupBy(F.col("source").alias("s"), F.col("shard").alias("n")).agg(F.count(F.lit(1)).alias("more"))
+    found = shards.join(more, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("n")), "left")
+    return found.withColumn("blocks", won(high) + F.coalesce("more", F.lit(0))).drop("s", "n", "more")
+
+
 def take_words(docs: DataFrame, targets: DataFrame, block_words: int = 16, most: int = 3, seed: int = 7) -> DataFrame:
     """Add ``source_size``, ``target`` and ``taken`` to ``docs`` (``doc_id``, ``source``, ``size``).
 
-    ``taken`` counts the words that the mix takes from a document, repeats
-    included; at most one document of a shard is taken in part.
+    The documents of a shard in seeded order make up its blocks, and the shard
+    gives as many of them as its quota says, in turn. ``taken`` counts the words
+    from each document, repeats included; at most one of a shard is taken in part.
     """
     plan = targets.withColumnRenamed("source", "planned")
-    rows = docs.join(bounded_broadcast(plan), F.col("source").eqNullSafe(F.col("planned")))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "size"), "shards"))
-    shard = Window.partitionBy("source", "shard")
-    seeded = shard.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("there", F.sum("size").over(shard)).withColumn("before", F.coalesce(F.sum("size").over(seeded), F.lit(0)))
-    share = F.col("target") * F.col("there") / F.col("source_size")
-    words = F.least(F.floor(share / block_words + 0.5) * block_words, F.col("there") * most)
-    passes = F.floor(F.col("words") / F.col("there"))
-    rest = F.col("words") - passes * F.col("there") - F.col("before")
-    taken = passes * F.col("size") + F.least(F.greatest(rest, F.lit(0)), F.col("size"))
-    return rows.withColumn("words", words).withColumn("taken", F.when(F.col("size") > 0, taken).otherwise(0).cast("long")).drop(
-        "planned", "shards", "shard", "there", "before", "words"
-    )
+    rows = docs.join(bounded_broadcast(plan), F.col("source").eqNullSafe(F.col("planned"))).drop("planned")
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "size"), "shards")).drop("shards")
+    shards = rows.groupBy("source", "shard").agg(F.sum("size").alias("there"), F.first("target").alias("t"), F.first("source_size").alias("s"))
+    share = F.coalesce(F.try_divide(F.col("t") * F.col("there"), F.col("s")), F.lit(0.0))
+    quotas = block_quotas(store(shards.select("source", "shard", "there", share.alias("share")), "mix-shards"), block_words)
+    words = F.least(F.col("blocks") * block_words, F.col("there") * most)
+    quotas = store(quotas.select(F.col("source").alias("of"), F.col("shard").alias("number"), "there", words.alias("words")), "mix-quotas")
+
+    rows = rows.join(bounded_broadcast(quotas), F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("number")))
+    seeded = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size")
+    before = F.coalesce(F.sum("size").over(seeded.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = rows.withColumn("before", before).withColumn("passes", F.floor(F.coalesce(F.try_divide("words", "there"), F.lit(0))))
+    rest = F.col("words") - F.col("passes") * F.col("there") - F.col("before")
+    taken = F.col("passes") * F.col("size") + F.least(F.greatest(rest, F.lit(0)), F.col("size"))
+    return rows.withColumn("taken", taken.cast("long")).drop("shard", "of", "number", "there", "words", "before", "passes")
 
 
 def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:

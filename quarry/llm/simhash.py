@@ -241,10 +241,10 @@ def keep_first(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -
     """One document of each group of :func:`near_duplicates`, with all columns of ``docs``.
 
     The document with the smallest ``doc_id`` stays, once if its row is repeated.
-    Rows without ``doc_id`` stay only where their whole group has none.
+    Rows without ``doc_id`` cannot be told apart and stay, equal ones once.
     """
     groups = store(near_duplicates(docs, shingle_words, max_distance), "document-groups")
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
+    kept = groups.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
     rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), "doc_id")
     rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
     if kept.groupBy("kept_id").count().where("count > 1").take(1):

@@ -141,28 +141,70 @@ def test_mix_meets_its_targets(spark):
     assert all(r.n_chars == len(r.text) and r.size == 7 for r in mixed)
 
 
-def test_recurring_templates_stay_in_the_first_document(spark):
-    def notice(year, name):  # a made-up notice with two variable fields
-        return f"Copyright {year} by the {name} project, all rights are reserved by the authors"
+NAMES = [f"{a}{b}" for a in "ABCDEF" for b in ("lpha", "eta", "rno")]
+
+
+def notice(i):  # a made-up notice with two variable fields
+    return f"Copyright {2000 + i} by the {NAMES[i]} project, all rights are reserved by the authors"
 
-    rows = [
-        (5, f"own line of five\n{notice(2020, 'Alpha')}\nlast own line here", "a"), (6, f"{notice(2021, 'Beta')}\nanother own line of six", "a"),
+
+def test_recurring_templates_stay_in_the_first_document(spark):
+    rows = [(10 + i, f"{NAMES[i]} wrote this line alone\n{notice(i)}", "a") for i in range(12)]
+    rows += [
         (7, "the same\nthe same\nthe same line twice ok\nthe same line twice ok", "a"), (8, None, None), (9, "", "a"), (9, "", "a"),
+        (50, f"  {notice(3)}\nshort end\n" + "word " * 200_000, "a"), (51, notice(40 % 18), "a"), (None, notice(3), "a"),
     ]
     got = {r.doc_id: r for r in line_templates.drop_recurring_lines(documents(spark, rows)).collect()}
-    assert got[6].text == "another own line of six" and got[6].dropped_lines == [0] and got[6].n_chars == len(got[6].text)
-    assert all(got[i].text == t and got[i].dropped_lines == [] for i, t, _ in rows if i != 6)
+    for i, text, _ in rows[1:12]:
+        assert got[i].text == text.split("\n")[0] and got[i].dropped_lines == [1] and got[i].n_chars == len(got[i].text)
+    assert got[50].dropped_lines == [0] and got[50].text.startswith("short end\nword ") and got[51].text == ""
+    assert all(got[i].text == t and got[i].dropped_lines == [] for i, t, _ in rows if i in (10, 7, 8, 9, None))
 
 
-def test_rows_of_numbers_recur_only_if_they_are_equal(spark):
-    tables = [  # made-up figures
-        "1990 3.2 4.5 6.1\nBerlin 3.2 4.5 6.1 7.7 8.8 9.0 1.1\nTotal sales of Berlin 1 2 3 4\nUnited Kingdom of Great Britain 1 2 3 4 5 6 7 8 9",
-        "17 20 31 44\nBerlin 1.2 2.5 3.1 4.7 5.8 6.0 7.1\nTotal sales of Berlin 5 6 7 8\nUnited Kingdom of Great Britain 9 8 7 6 5 4 3 2 1",
+def test_few_or_telling_variants_are_kept(spark):
+    pairs = [  # made-up statements that say different things
+        "Water boils at a much {} temperature on high mountains", "The patient should {} take this medicine before eating food",
+        "The treaty was signed in {} by all of the powers in 1815",
     ]
+    fillings = [["lower", "higher"], ["not", "always"], ["Vienna", "Madrid"]]
+    rows = [(10 * i + j, f"line number {i}{j}\n{text.format(fillings[i][j % 2])} {'x' * (j // 2)}", "a") for i, text in enumerate(pairs) for j in range(2)]
+    got = line_templates.drop_recurring_lines(documents(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t for i, t, _ in rows}
+    # Many documents with either sentence: equal lines go, but neither stands for the other.
+    many = [(i, pairs[1].format(fillings[1][i % 2]), "a") for i in range(40)]
+    left = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, many)).collect() if r.text}
+    assert left == {0: many[0][1], 1: many[1][1]}
+
+
+def test_rows_of_numbers_recur_only_if_they_are_equal(spark):
+    def table(i):  # made-up figures
+        return f"{1900 + i} 3.{i} 4.5 6.1\nBerlin 3.{i} 4.5 6.1 7.7 8.8 9.0 1.1\nTotal sales of Berlin {i} 2 3 4\nUnited Kingdom of Great Britain 1 2 3 4 5 6 7 8 {i}"
+
     same = "\n1 2 3 4\n1 2 3 4 5 6 7 8 9\nPrinted on page 7 of this book"
-    rows = [(1, tables[0] + same, "a"), (2, tables[1] + same.replace("page 7", "page 8"), "a")]
+    rows = [(i, table(i) + same, "a") for i in range(1, 16)]
     got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, rows)).collect()}
-    assert got == {1: rows[0][1], 2: tables[1]}
+    assert got == {1: rows[0][1], **{i: table(i) for i in range(2, 16)}}
+
+
+def test_blocks_go_to_the_highest_quotients(spark):
+    rng = np.random.default_rng(5)
+    for shares, block in ((rng.integers(0, 400, 60).tolist(), 7), ([90000, *[40] * 99], 100), ([50] * 9, 100), ([0, 0], 5), ([3], 50)):
+        table = spark.createDataFrame([("ab"[i % 2], i, float(s)) for i, s in enumerate(shares)], "source string, shard long, share double")
+        got = {r.shard: r.blocks for r in mixing.block_quotas(table, block).collect()}
+        order = sorted(range(len(shares)), key=lambda i: ("ab"[i % 2], i))
+        won = dict.fromkeys(range(len(shares)), 0)
+        for _ in range(round(sum(shares) / block)):
+            best = max(order, key=lambda i: shares[i] / (2 * won[i] + 1))
+            won[best] += 1
+        assert got == won
+
+
+def test_a_source_without_words_takes_no_part(spark):
+    rows = [(1, "", "a"), (2, None, "a"), (3, "one two three four " * 50, "b"), (4, " ", "c")]
+    got = {r.doc_id: (r.size, r.source_size, r.target, r.taken) for r in mixing.mix_plan(documents(spark, rows)).collect()}
+    assert got[1] == got[2] == got[4] == (0, 0, 0.0, 0) and got[3] == (200, 200, 200.0, 12 * 16)
+    assert mixing.mix_plan(documents(spark, rows[:2])).where("taken > 0").count() == 0
+    assert {r.doc_id for r in mixing.mix(documents(spark, rows)).collect()} == {3}
 
 
 def test_quality_votes_on_held_out_texts(spark):

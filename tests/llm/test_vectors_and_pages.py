@@ -149,6 +149,34 @@ def test_rules_judge_hosts_that_are_only_linked_to(spark):
     assert got == {"farm.info": "block", "fan.info": "allow", "second.info": "block"}
 
 
+def test_trusted_links_do_not_clear_a_host_that_links_to_blocked_ones(spark):
+    to = '<a href="http://{}/">'.format
+    one = [("http://trusted0.org/fr/", to("spam.info"))]
+    ten = [(f"http://trusted{i}.org/fr/", to("spam.info") + "".join(to(f"other{i}{j}.info") for j in range(i % 2 * 9))) for i in range(10)]
+    paper = [("http://paper.info/", to("bad.net") + "".join(to(f"fine{j}.info") for j in range(9)))]
+    for linkers in (one, ten):
+        got = verdicts(spark, [("http://spam.info/", to("bad.net")), *linkers, *paper])
+        assert got["spam.info"] == "block" and got["paper.info"] == "allow" and got["trusted0.org"] == "allow"
+
+
+def test_spread_solves_its_equations(spark):
+    rng = np.random.default_rng(3)
+    n, damping = 12, 0.85
+    links = rng.integers(0, 4, (n, n)) * (rng.random((n, n)) < 0.3) * (1 - np.eye(n, dtype=int))
+    links[1:, 0] += 5  # a hub that all others link to
+    seeds = np.where(rng.random((n, 2)) < 0.3, rng.random((n, 2)), 0)
+    rows = [(f"h{a}", f"h{b}", int(links[a, b])) for a, b in zip(*np.nonzero(links))]
+    got = link_trust.spread(
+        spark.createDataFrame([(f"h{i}", *map(float, s)) for i, s in enumerate(seeds)], "host string, trust double, distrust double"),
+        spark.createDataFrame(rows, "source string, target string, links long"), damping, tolerance=1e-7,
+    ).collect()
+    share = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+    trust = np.linalg.solve(np.eye(n) - damping * share.T, seeds[:, 0])
+    distrust = np.linalg.solve(np.eye(n) - damping * (1 - seeds[:, 1:]) * share, seeds[:, 1])
+    scores = {r.host: (r.trust, r.distrust) for r in got}
+    assert np.allclose([scores[f"h{i}"] for i in range(n)], np.stack([trust, distrust], axis=1), atol=1e-5)
+
+
 def test_link_farms_are_blocked_however_many_they_are(spark):
     farms = [(f"http://farm{i}.info/", "<a href='http://bad.net/'>") for i in range(1500)]
     ring = [(f"http://ring{i}.info/", f"<a href='http://farm{i}.info/'>") for i in range(3)]
