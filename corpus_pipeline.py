@@ -2,8 +2,9 @@
 
 Every stage takes the session, the documents that the stage before kept and the
 folder of the other tables, and returns the documents it keeps; the last one
-returns the packed pieces. :func:`run` writes each stage's result to the
-session's shared folder, so a stage starts from stored rows.
+returns the packed pieces with their token ids. Null texts and texts without
+words are left out by the mix at the latest. :func:`run` writes each stage's result
+to the session's shared folder, so a stage starts from stored rows.
 """
 
 from __future__ import annotations
@@ -39,8 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of at most 1024 tokens."""
-    return packing.pack(docs, tokenizer_definition(), window=1024)
+    """Tokenize the documents and pack them into sequences of at most 1024 tokens.
+
+    Every piece comes with its token ids; :func:`quarry.llm.packing.sequences`
+    joins them to the sequences that a model is trained on.
+    """
+    return packing.pack(docs, tokenizer_definition(), window=1024, with_ids=True)
 
 
 STAGES = [

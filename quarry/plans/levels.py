@@ -31,6 +31,8 @@ def _shift(values: np.ndarray, shortest: int, chance: float) -> int | None:
         return np.abs(np.cumsum(rows, axis=-1)[..., splits - 1]) / spread
 
     seen = clarity(ranks)
+    if seen.max() < 2.5 * ranks.std() / np.sqrt(n - 1):  # random orders are as clear as this far too often
+        return None
     orders = np.random.default_rng(n).permuted(np.tile(ranks, (int(2 / chance), 1)), axis=1)
     by_chance = (clarity(orders).max(axis=1) >= seen.max() - 1e-9).mean()
     return int(splits[seen.argmax()]) if by_chance <= chance else None
