@@ -1,10 +1,17 @@
-"""Numeric-to-text helpers."""
+"""Digits and divisors of whole numbers."""
 
 from __future__ import annotations
 
+import sys
+from math import gcd
+
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Shipped with the task, for workers that cannot import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def reversed_digits(value: Column) -> Column:
     """Decimal text of an integer value, reversed character by character.
@@ -12,3 +19,59 @@ def reversed_digits(value: Column) -> Column:
     1600 becomes '0061'; leading zeros of the result are kept.
     """
     return F.reverse(value.cast("decimal(38,0)").cast("string"))
+
+
+def _is_prime(n: int) -> bool:
+    """Miller-Rabin test; with these bases it is exact for all 64-bit numbers."""
+    bases = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37)
+    if n < 2 or any(n % p == 0 for p in bases):
+        return n in bases
+    odd, halvings = n - 1, 0
+    while odd % 2 == 0:
+        odd, halvings = odd // 2, halvings + 1
+    for base in bases:
+        x = pow(base, odd, n)
+        if x != 1 and all(pow(x, 1 << i, n) != n - 1 for i in range(halvings)):
+            return False
+    return True
+
+
+def _factor(n: int) -> int:
+    """Some factor of a composite number, by Pollard's rho."""
+    if n % 2 == 0:
+        return 2
+    for step in range(1, n):
+        slow = fast = 2
+        found = 1
+        while found == 1:
+            # One gcd for many steps; if it takes in all factors at once, the next sequence is tried.
+            product = 1
+            for _ in range(64):
+                slow = (slow * slow + step) % n
+                fast = (fast * fast + step) % n
+                fast = (fast * fast + step) % n
+                product = product * (slow - fast) % n
+                if product == 0:
+                    break
+            found = gcd(product, n) if product else gcd(slow - fast, n)
+        if found != n:
+            return found
+    return n
+
+
+def divisors(n: int) -> list[int]:
+    """All divisors of a positive number, in no order. Takes milliseconds below 2^63, however large the factors."""
+    found, open_parts = [1], [n]
+    primes: dict[int, int] = {}
+    while open_parts:
+        part = open_parts.pop()
+        if part == 1:
+            continue
+        if _is_prime(part):
+            primes[part] = primes.get(part, 0) + 1
+            continue
+        factor = _factor(part)
+        open_parts += [factor, part // factor]
+    for prime, power in primes.items():
+        found = [d * prime**i for d in found for i in range(power + 1)]
+    return found

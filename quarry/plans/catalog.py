@@ -238,15 +238,20 @@ SELECT (row_number() OVER (ORDER BY value DESC))::INTEGER AS rank, value FROM (
 
 
 def unit_price_reconciliation(ledger: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product, lines whose amount differs from quantity times list price."""
+    """Per product, lines whose amount differs from quantity times list price.
+
+    A quantity too large for a price in money counts as a mismatch.
+    """
     checked = ledger.where(F.col("quantity").isNotNull() & F.col("amount").isNotNull()).join(
         products.select("product_id", "unit_price"), "product_id"
     )
-    exact = F.round(F.col("quantity").try_cast("decimal(20,12)") * F.col("unit_price"), 2)
-    diff = F.abs(F.col("amount") - exact)
+    usual = F.round(F.col("quantity").try_cast("decimal(20,12)") * F.col("unit_price"), 2).cast(MONEY)
+    large = F.round(F.try_multiply(F.col("quantity").try_cast("decimal(28,6)"), F.col("unit_price")), 2).try_cast(MONEY)
+    diff = F.try_subtract("amount", F.coalesce(usual, large))
+    diff = F.abs(diff)
     return checked.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("checked"),
-        F.count_if(diff != F.lit(0)).alias("mismatched"),
+        F.count_if(F.coalesce(diff != F.lit(0), F.lit(True))).alias("mismatched"),
         F.coalesce(F.max(diff), F.lit(0)).cast(MONEY).alias("max_abs_diff"),
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.time import utc_date
+from quarry.operators.joins import bounded_broadcast
 
 SALE_KEY = ["tx_date", "tx_time", "customer_id", "product_id", "quantity", "amount"]
 
@@ -93,14 +94,6 @@ def read_loaded_ledger(spark: SparkSession, root: str, schema: T.StructType) ->
     )
 
 
-def _key_aggregate(df: DataFrame) -> DataFrame:
-    return df.groupBy("bucket", *SALE_KEY).agg(
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-        F.sum("copies").cast("bigint").alias("copies"),
-    )
-
-
 STATE_COLUMNS = SALE_KEY + ["first_loaded_at", "last_loaded_at", "copies"]
 
 
@@ -110,65 +103,45 @@ def _state_schema(ledger: DataFrame) -> str:
     return ", ".join(cols + ["first_loaded_at timestamp", "last_loaded_at timestamp", "copies bigint"])
 
 
-def _bucket_versions(spark: SparkSession, root: str) -> dict[int, int]:
-    """For each state bucket, the latest committed version that rewrote it."""
-    done = _commits(spark, root)
-    if done is None:
-        return {}
-    parts = spark.read.parquet(f"{root}/_parts").join(done.select("version").distinct(), "version", "left_semi")
-    return {r.bucket: r.version for r in parts.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
-
-
-def upsert_loads(ledger: DataFrame, root: str, max_loads: int | None = None, buckets: int = 256) -> DataFrame:
-    """Merge pending loads into the keyed ledger at ``<root>/state``.
+def upsert_loads(ledger: DataFrame, root: str, max_loads: int | None = None) -> DataFrame:
+    """Merge pending loads into the keyed ledger at ``<root>/merged``.
 
     The key is the six sale fields with null equal to null. A known key keeps
-    its first load time, takes the newest last load time and adds copies; a
-    new key is inserted. The state is split into ``buckets`` by a hash of the
-    sale date (part of the key), and a run rewrites only the buckets its
-    loads touch, as a new version of those buckets. A small ``_parts`` table
-    names the buckets each version rewrote; the commit record is written
-    last, and readers only use committed versions, so a stopped run is
-    redone without double-counting a load.
+    its first load time, takes the newest last load time and adds copies; a new
+    key is inserted. Loads are kept by :func:`incremental_load`; a run groups all
+    loaded rows of the sale dates that its loads touch and replaces the partitions
+    of these dates, and no others. So a run that was stopped can simply be
+    repeated: nothing is added to what is already there.
     """
-    spark = ledger.sparkSession
-    done = _commits(spark, root)
-    pending = _pending_loads(ledger, done, max_loads)
-    if not pending:
-        return read_upserted(spark, root, _state_schema(ledger))
-    version = 0 if done is None else (done.agg(F.max("version")).first()[0] or 0) + 1
-    bucket = F.pmod(F.xxhash64("tx_date"), F.lit(buckets)).cast("int")
-    batch = ledger.where(_loaded_on(pending)).select(
-        bucket.alias("bucket"),
-        *SALE_KEY,
-        F.col("loaded_at").alias("first_loaded_at"),
-        F.col("loaded_at").alias("last_loaded_at"),
-        F.lit(1).cast("bigint").alias("copies"),
-    )
-    touched = sorted(r.bucket for r in batch.select("bucket").distinct().collect())
-    current = _bucket_versions(spark, root)
-    old_paths = [f"{root}/state/v={current[b]}/bucket={b}" for b in touched if b in current]
-    merged = batch
-    if old_paths:
-        old = spark.read.schema(_state_schema(ledger)).parquet(*old_paths)
-        old = old.select(F.pmod(F.xxhash64("tx_date"), F.lit(buckets)).cast("int").alias("bucket"), *STATE_COLUMNS)
-        merged = old.unionByName(batch)
-    _key_aggregate(merged).hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/state/v={version}")
-    # One folder per version, replaced on a redo, so a run stopped before its
-    # commit leaves no stale bucket list behind.
-    spark.createDataFrame([(b,) for b in touched], "bucket int").coalesce(1).write.mode("overwrite").parquet(
-        f"{root}/_parts/version={version}"
-    )
-    _record(spark, root, version, pending)
+    spark, merged = ledger.sparkSession, f"{root}/merged"
+    loads = incremental_load(ledger, f"{root}/loads", max_loads)
+    done = _commits(spark, merged)
+    pending = _pending_loads(loads, done, None)
+    if pending:
+        # Named so that a null and an empty date have partitions of their own.
+        rows = loads.withColumn("sale_day", F.concat(F.lit("on "), "tx_date"))
+        touched = bounded_broadcast(rows.where(_loaded_on(pending)).select(F.col("sale_day").alias("touched")).distinct())
+        rows = rows.join(touched, F.col("sale_day").eqNullSafe(F.col("touched")), "left_semi")
+        sales = rows.groupBy("sale_day", *SALE_KEY).agg(
+            F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"), F.count(F.lit(1)).alias("copies")
+        )
+        (
+            sales.hint("rebalance", F.col("sale_day")).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sale_day")
+            .parquet(f"{merged}/sales")
+        )
+        version = 0 if done is None else (done.agg(F.max("version")).first()[0] or 0) + 1
+        _record(spark, merged, version, pending)
     return read_upserted(spark, root, _state_schema(ledger))
 
 
 def read_upserted(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The keyed ledger: every bucket from the latest committed version holding it."""
-    paths = [f"{root}/state/v={v}/bucket={b}" for b, v in sorted(_bucket_versions(spark, root).items())]
-    if not paths:
+    """The keyed ledger; empty before the first load."""
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/merged/sales").select(*STATE_COLUMNS)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*STATE_COLUMNS)
 
 
 LEDGER_DEDUP_UPSERT_SQL = """

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.time import parse_date
 
+# Shipped with the task, for workers that cannot import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _shift(values: np.ndarray, shortest: int, chance: float) -> int | None:
     """Where ``values`` most clearly split into two levels; None if chance explains it.

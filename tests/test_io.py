@@ -194,11 +194,18 @@ def test_upsert_redo_after_stop_before_commit(spark, sf001):
     ledger = read_table(spark, sf001, "purchases")
     root = scratch_path(spark, "t_upsert_stop")
     ledger_tables.upsert_loads(ledger, root, max_loads=10)
-    # A run stopped before its commit: a new version's data and bucket list
-    # exist but no commit record names them. Readers must ignore them.
-    spark.createDataFrame([(7,), (8,)], "bucket int").write.mode("overwrite").parquet(f"{root}/_parts/version=1")
-    before = ledger_tables.read_upserted(spark, root, ledger_tables._state_schema(ledger)).count()
-    assert before > 0
+    # A run stopped before its commit: further loads are kept and merged, but no
+    # commit record of the merged table names them.
+    record = ledger_tables._record
+
+    def stop(spark, root, version, loads):
+        if root.endswith("merged"):
+            raise InterruptedError
+        record(spark, root, version, loads)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(ledger_tables, "_record", stop)
+        ledger_tables.upsert_loads(ledger, root, max_loads=20)
     out = ledger_tables.upsert_loads(ledger, root)
     assert_matches_sql(out, duck(sf001), ledger_tables.LEDGER_DEDUP_UPSERT_SQL)
 

@@ -137,3 +137,16 @@ def test_approximate_ledger_queries(spark, data_root, folder):
         below = sum(1 for v in values if v < r.value)
         at_or_below = sum(1 for v in values if v <= r.value)
         assert below <= (r.quantile + 0.01) * n and at_or_below >= (r.quantile - 0.01) * n
+
+
+def test_large_quantities_are_checked_against_the_price(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.plans import catalog
+
+    sales = spark.createDataFrame(
+        [(1, 2e8, "500000000.00"), (1, 2e8, "1.00"), (1, 1e30, "1.00"), (1, 0.25, "0.63")], "product_id long, quantity double, amount string"
+    ).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    products = spark.createDataFrame([(1, "2.50")], "product_id long, price string").select("product_id", F.col("price").cast("decimal(18,2)").alias("unit_price"))
+    row = catalog.unit_price_reconciliation(sales, products).first()
+    assert (row.checked, row.mismatched, float(row.max_abs_diff)) == (4, 2, 499999999.0)

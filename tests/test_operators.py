@@ -10,7 +10,7 @@ from quarry.operators.positional import even_batches, pad_zip_groups, with_row_i
 from quarry.operators.sampling import sample_exact, sample_fraction, sample_fraction_replace
 from quarry.plans.profiling import client_ids, divisible_id_pairs
 
-IDS = [15, 16, 20, 20, 77, 80, 94, 94, 98, 16, 31, 31, 15, 20]
+IDS = [3, 4, 7, 7, 12, 40, 41, 41, 60, 63, 90, 90, 90, 102]
 
 
 def _ids(spark):
@@ -19,18 +19,18 @@ def _ids(spark):
 
 def test_summary_stats_population(spark):
     r = _ids(spark).agg(*summary_stats(F.col("id"))).first()
-    assert (r.n, r.min, r.max, r.sum) == (14, 15, 98, 627)
-    assert abs(r.mean - 44.785714) < 1e-6
-    assert abs(r.variance - 1114.882653) < 1e-6
-    assert abs(r.stddev - 33.389859) < 1e-6
+    assert (r.n, r.min, r.max, r.sum) == (14, 3, 102, 650)
+    assert abs(r.mean - 46.428571) < 1e-6
+    assert abs(r.variance - 1237.387755) < 1e-6
+    assert abs(r.stddev - 35.176523) < 1e-6
 
 
 def test_histograms(spark):
     got = [(r.bucket, r["count"]) for r in histogram_edges(_ids(spark), "id", [1, 50, 100]).orderBy("bucket").collect()]
-    assert got == [(0, 9), (1, 5)]
+    assert got == [(0, 8), (1, 5)]
     eq = histogram_equal_width(_ids(spark), "id", 3).orderBy("bucket").collect()
-    assert [r["count"] for r in eq] == [9, 0, 5]
-    assert [round(r.lower, 6) for r in eq] == [15.0, 42.666667, 70.333333]
+    assert [r["count"] for r in eq] == [5, 5, 4]
+    assert [round(r.lower, 6) for r in eq] == [3.0, 36.0, 69.0]
     const = histogram_equal_width(spark.createDataFrame([(5,), (5,)], "id long"), "id", 3).collect()
     assert [(r.lower, r.upper, r["count"]) for r in const] == [(5.0, 5.0, 2)]
     assert histogram_equal_width(spark.createDataFrame([], "id long"), "id", 3).count() == 0
