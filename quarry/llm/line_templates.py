@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import bounded_broadcast
 from quarry.session import store
 
 _FIELD = "<*>"
@@ -81,7 +82,8 @@ def drop_recurring_lines(docs: DataFrame, least_words: int = 4, variants: int =
     different = lines.groupBy("exact").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.first("branch").alias("branch"))
     different = store(different, "different-lines")
     full = different.groupBy("branch").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= variants).select("branch")
-    texts = lines.join(full, "branch", "left_semi").join(different.select("exact", F.col("first_id").alias("doc_id")), ["exact", "doc_id"])
+    chosen = different.join(bounded_broadcast(full), "branch", "left_semi").select("exact", F.col("first_id").alias("doc_id"))
+    texts = lines.select("exact", "branch", "doc_id", "line").join(chosen, ["exact", "doc_id"])
     texts = texts.groupBy("exact", "branch", F.col("doc_id").alias("first_id")).agg(F.first("line").alias("line"))
     templates = common_templates(texts, variants, fixed_share, least_words)
     recurring = different.join(templates, "exact", "left").select(
