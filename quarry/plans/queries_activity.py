@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import utc_date
 from quarry.plans import activity as A
-from quarry.plans import cores, funnel, history, influence, reach, roster, similarity
+from quarry.plans import cores, funnel, history, influence, reach, repositories, roster, similarity
 from quarry.session import read_table, scratch_path
 
 
@@ -138,3 +138,11 @@ def collaboration_cores(spark: SparkSession, base: str) -> DataFrame:
 
 def similar_repositories(spark: SparkSession, base: str) -> DataFrame:
     return similarity.similar_repositories(_events(spark, base), min_similarity=0.5, min_fans=2)
+
+
+def trending_repositories(spark: SparkSession, base: str) -> DataFrame:
+    return repositories.trending_repositories(read_table(spark, base, "event_history"), k=20)
+
+
+def repository_bus_factor(spark: SparkSession, base: str) -> DataFrame:
+    return repositories.repository_bus_factor(_events(spark, base))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quarry.operators.udfs import map_partitions_with_index, partition_label, tag_partition_rows
-from quarry.plans import backfill, ingest, layout, ledger_tables, publish, promotions
+from quarry.plans import backfill, erasure, ingest, layout, ledger_tables, publish, promotions
 from quarry.session import read_table, scratch_path
 from quarry.sources.delimited import read_hash_records, write_hash_records
 from quarry.sources.members import clean_members
@@ -110,6 +110,12 @@ def ledger_dedup_upsert(spark: SparkSession, base: str) -> DataFrame:
     return ledger_tables.upsert_loads(read_table(spark, base, "purchases"), scratch_path(spark, "ledger_upsert"))
 
 
+def customer_erasure(spark: SparkSession, base: str) -> DataFrame:
+    """Erase the walk-in account from copies of the ledger, its raw files and the id log."""
+    tables = [read_table(spark, base, name) for name in ("purchases", "purchase_records", "id_log")]
+    return erasure.erase_customers(*tables, [1000], scratch_path(spark, "customer-erasure"))
+
+
 def archive_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Add the events of the raw files that the parsed archive lacks; the added rows."""
     lines, archive = read_table(spark, base, "event_lines"), read_table(spark, base, "repo_events")
