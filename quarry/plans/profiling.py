@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import divisors
 from quarry.operators.aggregates import histogram_equal_width
 from quarry.session import shared_dir
 
@@ -100,18 +99,25 @@ WHERE regexp_matches(token, '^[0-9]+$') AND id IS NOT NULL GROUP BY 1
 """
 
 
-def divisible_id_pairs(log: DataFrame, column: str = "line") -> DataFrame:
+def divisible_id_pairs(log: DataFrame, column: str = "line", block: int = 1 << 17) -> DataFrame:
     """Ordered pairs of distinct ids where the divisor divides the dividend.
 
-    Every id is factored, and its divisors are looked up among the ids by an
-    equi-join. So the work grows with the number of ids, not with its square nor
-    with their size. 0 divides nothing, and is the dividend of every other id.
+    Every number up to an id's square root is tried as a divisor, in blocks of
+    ``block`` that are dealt over the tasks; each one found gives two divisors,
+    which are looked up among the ids by an equi-join. No number need be tried
+    beyond the id's quotient by the smallest id: of a divisor and its quotient,
+    the smaller one is never above that. So the work grows with the number of
+    ids and not with its square. 0 divides nothing, and is the dividend of every
+    other id.
     """
     shared_dir(log.sparkSession)
     ids = client_ids(log, column).distinct().checkpoint()
     nonzero = ids.where("id <> 0")
-    all_divisors = F.pandas_udf(lambda batch: batch.map(divisors), "array<bigint>")
-    found = nonzero.select(F.col("id").alias("dividend"), F.explode(all_divisors("id")).alias("divisor"))
+    smallest = nonzero.agg(F.min("id")).first()[0] or 1
+    root = F.least(F.floor(F.sqrt(F.col("id").cast("double"))) + 1, F.expr(f"id div {smallest}L"))
+    blocks = nonzero.select("id", root.alias("root"), F.explode(F.sequence(F.lit(1).cast("bigint"), root, F.lit(block).cast("bigint"))).alias("start"))
+    tried = blocks.repartition("id", "start").select("id", F.explode(F.expr(f"sequence(start, least(start + {block - 1}, root))")).alias("x"))
+    found = tried.where("id % x = 0 and x <= id div x").select(F.col("id").alias("dividend"), F.explode(F.expr("array_distinct(array(x, id div x))")).alias("divisor"))
     pairs = found.where("divisor <> dividend").join(nonzero.select(F.col("id").alias("divisor")), "divisor").select("dividend", "divisor")
     if ids.where("id = 0").take(1):
         pairs = pairs.unionByName(nonzero.select(F.lit(0).cast("bigint").alias("dividend"), F.col("id").alias("divisor")))

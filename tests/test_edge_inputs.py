@@ -8,7 +8,6 @@ import json
 import pytest
 
 from quarry.operators.sampling import poisson_quantiles
-from quarry.functions.numeric import divisors
 from quarry.plans import activity, ingest, ledger, ledger_tables, profiling, publish
 from quarry.session import scratch_path
 
@@ -58,23 +57,19 @@ def test_schema_reaches_any_depth(spark):
     assert got == {".".join("a" * 70): "bigint", "d[].e": "double", "f": "string"}
 
 
-def test_divisors_match_trial_division():
-    for n in range(1, 3000):
-        assert sorted(divisors(n)) == [d for d in range(1, n + 1) if n % d == 0]
-    # Two primes near 2^31.5 and the square of one: nothing small divides them.
-    a, b = 3037000493, 3037000453
-    assert sorted(divisors(a * b)) == [1, b, a, a * b] and sorted(divisors(a * a)) == [1, a, a * a]
-    assert divisors(2**31 - 1) == [1, 2**31 - 1] and len(divisors(2**62)) == 63
-
-
 def test_divisors_of_large_ids(spark):
     big = 2**62 + 2**61
     log = spark.createDataFrame([(f"2,4,{big},97,0",)], "line string")
     got = {(r.dividend, r.divisor) for r in profiling.divisible_id_pairs(log).collect()}
     assert got == {(4, 2), (big, 2), (big, 4), (0, 2), (0, 4), (0, big), (0, 97)}
     small = spark.createDataFrame([(",".join(map(str, range(1, 200))),)], "line string")
-    got = {(r.dividend, r.divisor) for r in profiling.divisible_id_pairs(small).collect()}
+    got = {(r.dividend, r.divisor) for r in profiling.divisible_id_pairs(small, block=3).collect()}
     assert got == {(n, d) for n in range(1, 200) for d in range(1, n) if n % d == 0}
+    # Large ids alone have small quotients, which are all that is tried.
+    far = 10**17
+    large = spark.createDataFrame([(",".join(str(far * n) for n in range(3, 60)),)], "line string")
+    got = {(r.dividend // far, r.divisor // far) for r in profiling.divisible_id_pairs(large).collect()}
+    assert got == {(n, d) for n in range(3, 60) for d in range(3, n) if n % d == 0}
 
 
 def test_rows_without_load_time_are_loaded_once(spark):
