@@ -3,11 +3,10 @@
 Vectors are compared within their label. Each label's distinct vectors are cut
 into shards of bounded size; each shard gets a layered graph, and every vector
 of the label searches every shard. A search keeps a beam of the best vectors
-seen. Searches whose answers fill it are repeated as exact comparisons, and it
-widens for the whole shard until an audit against brute force finds enough of
-the true links. Where links are too rare to judge the search by them, the shard
-is compared exactly. Links are verified by their cosine in double precision and
-joined to groups.
+seen, which widens for the whole shard until audits find enough of the true
+links and of planted near copies. Searches whose answers fill half of the beam are
+repeated as exact comparisons. Links are verified by their cosine in double
+precision and joined to groups.
 """
 
 from __future__ import annotations
@@ -67,9 +66,10 @@ class SmallWorld:
         return sorted(best, reverse=True)
 
     def _spread(self, found: list[int], similarity: np.ndarray, count: int) -> list[int]:
-        """Up to ``count`` of ``found`` (best first), none closer to a chosen one than to the centre.
+        """Up to ``count`` of ``found`` (best first), at first none closer to a chosen one than to the centre.
 
         This keeps links between clusters, which the nearest alone would crowd out.
+        The nearest others take the places left, so that all of a dense cluster can be reached.
         """
         among = self.vectors[found] @ self.vectors[found].T
         free, chosen = np.ones(len(found), bool), []
@@ -79,7 +79,8 @@ class SmallWorld:
                 if len(chosen) == count:
                     break
                 free &= among[i] <= similarity
-        return chosen
+        taken = set(chosen)
+        return chosen + [x for x in found if x not in taken][: count - len(chosen)]
 
     def _insert(self, node: int, level: int, beam: int) -> None:
         query, starts = self.vectors[node], [self.entry]
@@ -102,12 +103,57 @@ class SmallWorld:
             self.layers.append({node: []})
             self.entry = node
 
-    def nearest(self, query: np.ndarray, beam: int) -> list[tuple[float, int]]:
-        """About the ``beam`` most similar vectors, best first."""
-        starts = [self.entry]
-        for height in range(len(self.layers) - 1, 0, -1):
-            starts = [self._search(query, starts, 1, self.layers[height])[0][1]]
-        return self._search(query, starts, beam, self.layers[0])
+    def _tables(self) -> list[np.ndarray]:
+        """The links of every layer as one row per vector, filled up with the number of vectors."""
+        tables = []
+        for layer in self.layers:
+            table = np.full((len(self.vectors), max(map(len, layer.values())) or 1), len(self.vectors), np.int32)
+            for node, links in layer.items():
+                table[node, : len(links)] = links
+            tables.append(table)
+        return tables
+
+    def nearest(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """About the ``beam`` most similar vectors of every query and their similarities.
+
+        All queries take their steps together. Places that stay empty hold the
+        number of vectors and a similarity of minus infinity.
+        """
+        count, rows = len(self.vectors), np.arange(len(queries))
+        padded = np.vstack([self.vectors, np.zeros_like(self.vectors[:1])])
+        tables = self._tables()
+
+        def similarity(asking: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            return np.where(nodes < count, np.matmul(padded[nodes], queries[asking, :, None])[:, :, 0], -np.inf)
+
+        at = np.full(len(queries), self.entry)
+        for table in reversed(tables[1:]):
+            moving = rows
+            while len(moving):
+                options = np.column_stack([at[moving], table[at[moving]]])
+                best = options[np.arange(len(moving)), similarity(moving, options).argmax(axis=1)]
+                moved = best != at[moving]
+                at[moving] = best
+                moving = moving[moved]
+
+        seen = np.zeros((len(queries), count + 1), bool)
+        seen[rows, at], seen[:, count] = True, True
+        found, scores = np.full((len(queries), beam), count), np.full((len(queries), beam), -np.inf, np.float32)
+        found[:, 0], scores[:, 0] = at, similarity(rows, at[:, None])[:, 0]
+        ahead = scores.copy()  # similarity of those whose links are not followed yet
+        while len(rows):
+            place = ahead[rows].argmax(axis=1)
+            rows, place = rows[left := ahead[rows, place] > -np.inf], place[left]
+            near = tables[0][found[rows, place]]
+            ahead[rows, place] = -np.inf
+            near = np.where(seen[rows[:, None], near], count, near)
+            seen[rows[:, None], near] = True
+            new = similarity(rows, near)
+            every = np.hstack([scores[rows], new])
+            best = np.argpartition(-every, beam - 1, axis=1)[:, :beam]
+            for kept, extra in ((found, near), (ahead, new), (scores, new)):
+                kept[rows] = np.take_along_axis(np.hstack([kept[rows], extra]), best, axis=1)
+        return found, scores
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -117,78 +163,114 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def linked_pairs(
-    queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, there: np.ndarray, at_least: float, recall: float, audits: int = 256
-):
-    """Pairs (query, vector) of different ids with a cosine of at least ``at_least``, in blocks.
+def _planted(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """For every unit row another one, in a random direction, at exactly the given cosine."""
+    aside = rng.standard_normal(vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
-    ``queries`` and ``vectors`` hold unit rows in double precision, ``own`` and
-    ``there`` their ids. Queries are compared with all vectors, in random order,
-    until ``audits`` of them have a few links; if there are not so many, that
-    was an exact comparison of all. The others are searched for with a beam that
-    doubles until it finds the share ``recall`` of the links known by then.
-    """
-    def exact(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        a, b = np.nonzero(queries[block] @ vectors.T >= at_least)
-        other = own[block[a]] != there[b]
-        return block[a[other]], b[other]
-
-    beam, done, few = 16, 0, 0
-    order = np.random.default_rng(7).permutation(len(queries))
-    expected: dict[int, int] = {}
-    while done < len(order) and (few < audits or beam >= len(vectors)):
-        a, b = exact(order[done : done + 512])
-        yield a, b
-        done += 512
-        linked, counts = np.unique(a, return_counts=True)
-        expected.update(zip(linked.tolist(), counts.tolist()))
-        few += int((2 * (counts + 1) < beam).sum())
-    if done >= len(order):
-        return
 
+def _graph_links(
+    queries: np.ndarray, vectors: np.ndarray, at_least: float, recall: float, audits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links from queries to vectors found in a graph of the vectors, and which queries it answers.
+
+    The beam doubles until two audits of at most ``audits`` queries each find
+    the share ``recall``: made-up near copies, as far from a vector as a link
+    may be, must find that vector, and some of the queries the links that a
+    comparison with all vectors shows. A beam of over a sixteenth of the vectors
+    costs more than comparing all; then no query is answered, nor are those
+    whose links fill half the beam.
+    """
+    rng = np.random.default_rng(7)
+    judged = rng.permutation(len(queries))[:audits]
+    links = (queries[judged] @ vectors.T >= at_least).sum(axis=1)
+    targets = rng.permutation(len(vectors))[:audits]
+    copies = _planted(vectors[targets], at_least, rng).astype(np.float32)
     graph = SmallWorld(vectors.astype(np.float32))
-    rough = queries.astype(np.float32)
 
-    def search(i: int) -> tuple[np.ndarray, bool]:
-        """The links found for a query, and whether they crowd the beam."""
-        found = np.array([x for s, x in graph.nearest(rough[i], beam) if s >= at_least - 1e-5], int)
-        sure = (vectors[found] @ queries[i] >= at_least) & (there[found] != own[i])
-        return found[sure], 2 * len(found) >= beam
+    def search(block: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, scores = graph.nearest(queries[block].astype(np.float32), beam)
+        near = scores >= at_least - 1e-5
+        a, b = np.nonzero(near)[0], found[near]
+        sure = np.einsum("ij,ij->i", queries[block[a]], vectors[b]) >= at_least
+        return a[sure], b[sure], 2 * near.sum(axis=1) < beam
 
-    while beam < len(vectors):
-        tried = [(len(found), n) for i, n in expected.items() for found, full in [search(i)] if not full]
-        found, known = np.array(tried, float).reshape(-1, 2).T
+    def passes(beam: int) -> bool:
+        found, scores = graph.nearest(copies, beam)
+        free = 2 * (scores >= at_least - 1e-5).sum(axis=1) < beam
+        if not free.any() or (found == targets[:, None]).any(axis=1)[free].mean() < recall:
+            return False
+        a, _, free = search(judged, beam)
+        tried = free & (links > 0)
+        shares = np.bincount(a, minlength=len(judged))[tried] / links[tried]
         # By links and by queries: neither many small groups nor a few larger ones may hide the others' losses.
-        if len(tried) and found.sum() >= recall * known.sum() and (found / known).mean() >= recall:
-            break
+        return not tried.any() or min(shares.mean(), shares @ links[tried] / links[tried].sum()) >= recall
+
+    answered, pairs = np.zeros(len(queries), bool), [np.empty((2, 0), int)]
+    beam, widest = 16, max(16, len(vectors) // 16)
+    while beam <= widest and not passes(beam):
         beam *= 2
-    crowded, a, b = [], [], []
-    for i in order[done:].tolist():
-        found, full = search(i) if beam < len(vectors) else ((), True)
-        if full:
-            crowded.append(i)
-        else:
-            a += [i] * len(found)
-            b += found.tolist()
-    yield np.array(a, int), np.array(b, int)
-    for start in range(0, len(crowded), 512):
-        yield exact(np.array(crowded[start : start + 512]))
+    for start in range(0, len(queries) if beam <= min(widest, len(vectors)) else 0, 1024):
+        block = np.arange(start, min(start + 1024, len(queries)))
+        a, b, free = search(block, beam)
+        answered[block] = free
+        pairs.append(np.stack([block[a], b])[:, free[a]])
+    return np.hstack(pairs), answered
+
+
+def linked_pairs(
+    left: np.ndarray, right: np.ndarray, own: np.ndarray, there: np.ndarray, at_least: float, recall: float, audits: int = 256
+):
+    """Pairs (left, right) of different ids with a cosine of at least ``at_least``, each once, in blocks.
+
+    ``left`` and ``right`` hold unit rows in double precision, ``own`` and
+    ``there`` their ids; both may be the same. Each side searches a graph of the
+    other, so a link is lost only if it is missed from both ends. Rows that the
+    graph does not answer are compared with the whole other side.
+    """
+    def exact(a_rows: np.ndarray, b_rows: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        a, b = np.nonzero(a_rows[block] @ b_rows.T >= at_least)
+        return block[a], b
+
+    ahead, left_done = _graph_links(left, right, at_least, recall, audits)
+    back, right_done = ahead, left_done
+    if left_done.any() and not np.array_equal(own, there):
+        back, right_done = _graph_links(right, left, at_least, recall, audits)
+
+    rest = np.flatnonzero(~left_done)
+    for start in range(0, len(rest), 512):
+        a, b = exact(left, right, rest[start : start + 512])
+        other = own[a] != there[b]
+        yield a[other], b[other]
+    if not left_done.any():
+        return
+    rest = np.flatnonzero(~right_done)
+    for start in range(0, len(rest), 512):
+        b, a = exact(right, left, rest[start : start + 512])
+        other = left_done[a] & (own[a] != there[b])
+        yield a[other], b[other]
+    a, b = np.unique(np.hstack([ahead, back[::-1]]), axis=1)
+    other = left_done[a] & right_done[b] & (own[a] != there[b])
+    yield a[other], b[other]
 
 
 def _search_tile(at_least: float, recall: float):
-    """Task function: the links of one block of queries into one shard of the same label."""
+    """Task function: the links between two shards of one label, or within one."""
 
     def run(tile: pd.DataFrame) -> pd.DataFrame:
-        nodes = tile[tile["is_node"]]
-        asking = tile[tile["is_query"]]
-        ids = np.unique(tile["id"].to_numpy())
+        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
         links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        if len(nodes) and len(asking):
-            own, there = np.searchsorted(ids, asking["id"]), np.searchsorted(ids, nodes["id"])
-            copies = nodes["copies"].to_numpy()
-            for a, b in linked_pairs(_unit(asking["embedding"]), _unit(nodes["embedding"]), own, there, at_least, recall):
-                links += np.bincount(own[a], weights=copies[b], minlength=len(ids)).astype(np.int64)
-                group = join_groups(group, own[a], there[b])
+        left, right = (np.flatnonzero(tile["own"] == tile[side]) for side in ("low", "high"))
+        if len(left) and len(right):
+            unit = _unit(tile["embedding"])
+            for a, b in linked_pairs(unit[left], unit[right], left, right, at_least, recall):
+                a, b = left[a], right[b]
+                links += np.bincount(a, weights=copies[b], minlength=len(ids)).astype(np.int64)
+                if tile["low"].iat[0] != tile["high"].iat[0]:
+                    links += np.bincount(b, weights=copies[a], minlength=len(ids)).astype(np.int64)
+                group = join_groups(group, a, b)
         keep = (links > 0) | (group != np.arange(len(ids)))
         return pd.DataFrame({"id": ids[keep], "links": links[keep], "near": ids[group[keep]]})
 
@@ -220,15 +302,8 @@ def near_duplicate_vectors(
     shards = distinct.groupBy("label", "size").agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("shards"))
     dealt = distinct.join(bounded_broadcast(shards), ["label", "size"]).withColumn("own", F.pmod(F.xxhash64("id"), "shards"))
     every = dealt.select("*", F.explode(F.expr("sequence(0L, shards - 1)")).alias("other"))
-    sides = F.explode(
-        F.when(F.col("own") == F.col("other"), F.array(F.struct(F.col("own").alias("shard"), F.col("own").alias("block"), F.lit(True).alias("is_node"), F.lit(True).alias("is_query"))))
-        .otherwise(F.array(
-            F.struct(F.col("own").alias("shard"), F.col("other").alias("block"), F.lit(True).alias("is_node"), F.lit(False).alias("is_query")),
-            F.struct(F.col("other").alias("shard"), F.col("own").alias("block"), F.lit(False).alias("is_node"), F.lit(True).alias("is_query")),
-        ))
-    ).alias("side")
-    tiles = every.select("label", "size", "id", "copies", "embedding", sides).select("*", "side.*").drop("side")
-    found = tiles.groupBy("label", "size", "shard", "block").applyInPandas(
+    tiles = every.select("label", "size", "id", "copies", "embedding", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    found = tiles.groupBy("label", "size", "low", "high").applyInPandas(
         _search_tile(at_least, recall), "id long, links long, near long"
     )
     found = store(found, "vector-links")

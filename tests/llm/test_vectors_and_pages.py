@@ -92,10 +92,30 @@ def test_small_world_search_finds_nearly_all_neighbours():
     rows = rng.standard_normal((1500, 16)).astype(np.float32)
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
     graph = vector_groups.SmallWorld(rows)
-    found = [len({i for _, i in graph.nearest(q, 64)[:10]} & set(np.argsort(-(rows @ q))[:10].tolist())) for q in rows[:100]]
+    nodes, scores = graph.nearest(rows[:100], 64)
+    assert np.allclose(scores, np.take_along_axis(rows[:100] @ rows.T, nodes, axis=1), atol=1e-5)
+    found = [len(set(n[np.argsort(-s)[:10]].tolist()) & set(np.argsort(-(rows @ q))[:10].tolist())) for q, n, s in zip(rows, nodes, scores)]
     assert np.mean(found) >= 9
 
 
+def test_most_queries_go_through_the_graph(monkeypatch):
+    """A wide shard with few links: nearly all are found, though few queries are compared with everything."""
+    rng = np.random.default_rng(9)
+    centres = rng.standard_normal((400, 24))
+    rows = centres[rng.integers(0, 400, 4900)] + 0.6 * rng.standard_normal((4900, 24))
+    rows = np.concatenate([rows, rows[:100] + 0.05 * rng.standard_normal((100, 24))])
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    searched = []
+    nearest = vector_groups.SmallWorld.nearest
+    monkeypatch.setattr(vector_groups.SmallWorld, "nearest", lambda g, q, beam: searched.append(len(q)) or nearest(g, q, beam))
+    ids = np.arange(len(rows))
+    blocks = list(vector_groups.linked_pairs(rows, rows, ids, ids, 0.98, 0.98))
+    found = {pair for a, b in blocks for pair in zip(a.tolist(), b.tolist())}
+    true = {(a, b) for a, b in zip(*map(np.ndarray.tolist, np.nonzero(rows @ rows.T >= 0.98))) if a != b}
+    assert len(true) >= 200 and found <= true and len(found) >= 0.98 * len(true)
+    assert len(blocks) == 1 and sum(searched) >= len(rows)
+
+
 def test_archives_are_a_round_trip(spark):
     same = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 9
     rows = [(3, "http://B.example/x?q", same), (1, "http://b.example/x?q", same), (2, "https://a.example", None), (4, None, ""), (5, "http://c.example/\r\nX: y", same), (6, "http://a.example", "short"), (7, "http://a.example", "short")]
