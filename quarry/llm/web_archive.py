@@ -4,11 +4,12 @@ Pages are written as WARC 1.1 response records by Spark's own text writer: the
 record separator is the blank lines that end a WARC record. A page whose
 payload an earlier one holds becomes a revisit record that refers to it.
 
-Reading an archive gives one index entry per record, in the order of url key
-and capture time: a sorted run. The runs are dealt into key ranges, and each
-range is merged with a tree of losers, which finds the next entry of ``k`` runs
-with ``log k`` comparisons. The ranges in turn hold the capture history of every
-url in one global order.
+Each task turns the archives it reads into index entries in the order of url key
+and capture time: a sorted run. The runs are cut at the borders of key ranges and
+move as whole slices, so nothing is sorted again: each range merges its slices with
+a tree of losers, which finds the next entry of ``k`` runs with ``log k``
+comparisons. The ranges in turn hold the capture history of every url in one
+global order.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+from bisect import bisect_right
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,9 @@ _END = "\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ENTRY = (
     "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, "
-    "record_type string, refers_to long, archive string, record_no long"
+    "record_type string, refers_to long, archive string, record_start long, record_bytes long"
 )
+_ORDER = ("url_key", "captured_at", "page_id")
 
 
 def _record(first_id: Column) -> Column:
@@ -86,7 +89,7 @@ def url_key(url: str) -> str:
 
 
 def read_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of every WARC record in ``stream``."""
+    """Header fields and block of every WARC record from the current place of ``stream`` on."""
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"not a WARC record: {version[:40]!r}")
@@ -114,16 +117,24 @@ def _index_entry(fields: dict[str, str], block: bytes) -> tuple:
     )
 
 
+def _archive_entries(path: str, content: bytes) -> list[tuple]:
+    """Sorted index entries of one archive, each with the place of its record in the unpacked file."""
+    entries, start = [], 0
+    with gzip.open(io.BytesIO(content)) as stream:
+        for record in read_records(stream):
+            end = stream.tell()
+            entries.append((*_index_entry(*record), path.rsplit("/", 1)[-1], start, end - start))
+            start = end
+    return sorted(entries)
+
+
 def sorted_runs(archives: DataFrame) -> DataFrame:
-    """Index entries of each archive file (``path``, ``content``), sorted: one run per file."""
+    """Index entries of archive files (``path``, ``content``): one sorted run per task."""
     names = [field.split()[0] for field in ENTRY.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                with gzip.open(io.BytesIO(content)) as stream:
-                    entries = [(*_index_entry(*record), path.rsplit("/", 1)[-1], i) for i, record in enumerate(read_records(stream))]
-                yield pd.DataFrame(sorted(entries, key=lambda e: e[:3]), columns=names).astype({"refers_to": "Int64"})
+        lists = [_archive_entries(*file) for batch in batches for file in zip(batch["path"], batch["content"])]
+        yield pd.DataFrame(list(merge_runs(lists)), columns=names).astype({"refers_to": "Int64"})
 
     return archives.select("path", "content").mapInPandas(run, ENTRY)
 
@@ -157,26 +168,51 @@ def merge_runs(runs: list[list]) -> Iterator:
             node //= 2
 
 
+def _range_borders(runs: DataFrame, ranges: int, per_range: int = 64) -> list[tuple]:
+    """Keys that cut the entries into about equal ranges, from ``per_range`` drawn entries for each."""
+    drawn = runs.select(*_ORDER).orderBy(F.xxhash64(*_ORDER)).limit(ranges * per_range).collect()
+    keys = sorted(map(tuple, drawn))
+    return [keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else []
+
+
+def _keys(entries: pa.RecordBatch | pa.StructArray) -> list[tuple]:
+    return list(zip(*[(entries.field(c) if isinstance(entries, pa.StructArray) else entries.column(c)).to_pylist() for c in _ORDER]))
+
+
 def merge_index(runs: DataFrame) -> DataFrame:
-    """Merge the sorted runs of all archives into one index in global order.
+    """Merge sorted runs into one index in global order.
 
-    Entries are dealt into ranges of url key, capture time and page, so the
-    history of a very common url is spread over several ranges. The partitions
-    of the result follow each other in that order.
+    Entries go into ranges of url key, capture time and page, so the history of
+    a very common url is spread over several ranges. A range receives one slice
+    of each run that reaches into it. The partitions of the result follow each
+    other in order.
     """
-    columns = runs.columns
+    ranges = default_parallelism(runs.sparkSession)
+    borders = _range_borders(runs, ranges)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches) or [pd.DataFrame(columns=columns)], ignore_index=True)
-        archive = rows["archive"].to_numpy()
-        cuts = np.flatnonzero(archive[1:] != archive[:-1]) + 1
-        keys = list(zip(rows["url_key"], rows["captured_at"], rows["page_id"], range(len(rows))))
-        parts = [keys[a:b] for a, b in zip([0, *cuts], [*cuts, len(keys)])]
-        yield rows.iloc[[key[-1] for key in merge_runs(parts)]]
-
-    keys = ("url_key", "captured_at", "page_id")
-    ranges = runs.repartitionByRange(default_parallelism(runs.sparkSession), *keys)
-    return ranges.sortWithinPartitions("archive", *keys).mapInPandas(run, runs.schema)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _keys(batch)
+            at = [bisect_right(borders, key) for key in keys]
+            # A smaller key than the one before begins another run.
+            starts = [i for i in range(len(keys)) if i == 0 or at[i] != at[i - 1] or keys[i] < keys[i - 1]]
+            slices = pa.ListArray.from_arrays(pa.array([*starts, len(keys)], pa.int32()), batch.to_struct_array())
+            yield pa.RecordBatch.from_arrays([pa.array([at[i] for i in starts], pa.int32()), slices], ["range", "entries"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = [entries for batch in batches for entries in batch.column("entries")]
+        if slices:
+            rows = pa.concat_arrays([s.values for s in slices])
+            keys = [(*key, i) for i, key in enumerate(_keys(rows))]
+            ends = [0]
+            for s in slices:
+                ends.append(ends[-1] + len(s))
+            order = [key[-1] for key in merge_runs([keys[a:b] for a, b in zip(ends, ends[1:])])]
+            yield pa.RecordBatch.from_struct_array(rows.take(pa.array(order, pa.int64())))
+
+    entry = runs.schema.simpleString()
+    slices = runs.mapInArrow(cut, f"range int, entries array<{entry}>")
+    return slices.repartitionById(ranges, F.col("range")).select("entries").mapInArrow(merge, runs.schema)
 
 
 def archive_pages(pages: DataFrame, captured_at: Column, path: str | None = None) -> DataFrame:
@@ -185,10 +221,12 @@ def archive_pages(pages: DataFrame, captured_at: Column, path: str | None = None
     ``captured_at`` is the capture time as ISO 8601 text. The archives are kept
     below ``path``, by default in the session's shared folder. Returns one row
     per page: ``page_id``, ``payload_bytes`` and ``payload_digest`` (SHA-256) of
-    the whole payload, ``record_type``, ``refers_to``, and where the record lies.
+    the whole payload, ``record_type``, ``refers_to``, and where the record lies:
+    ``record_start`` and ``record_bytes`` count bytes of the unpacked ``archive``.
+    Rows without ``page_id`` are left out, since no record could name them.
     """
     path = path or scratch_path(pages.sparkSession, "archives")
     write_archives(pages.where("page_id is not null"), path, captured_at)
     files = pages.sparkSession.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     index = merge_index(store(sorted_runs(files), "index-runs"))
-    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "record_no")
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "record_start", "record_bytes")

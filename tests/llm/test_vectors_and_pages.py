@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import heapq
+import io
 import itertools
 import math
 
@@ -130,6 +132,21 @@ def test_archives_are_a_round_trip(spark):
     assert web_archive.archive_pages(pages.limit(0), F.lit("2026")).count() == 0
 
 
+def test_index_finds_every_record_and_keeps_global_order(spark, tmp_path):
+    long = "<p>very long</p>" * 200_000
+    rows = [(i, f"http://h{i % 7}.example/{i % 3}", long if i == 5 else f"<p>{i}é\r\n</p>") for i in range(500)]
+    pages = spark.createDataFrame([*rows, rows[9], (None, "http://nobody.example", "")], "page_id long, url string, html string").repartition(9)
+    day = F.concat(F.lit("2026-01-0"), (F.coalesce("page_id", F.lit(0)) % 9 + 1).cast("string"))
+    index = web_archive.archive_pages(pages, day, str(tmp_path / "archives")).collect()
+    keys = [(r.url_key, r.captured_at, r.page_id) for r in index]
+    assert keys == sorted(keys) and sorted(k[2] for k in keys) == sorted([*range(500), 9])
+    for r in index:
+        with gzip.open(tmp_path / "archives" / r.archive) as file:
+            file.seek(r.record_start)
+            [(fields, block)] = web_archive.read_records(io.BytesIO(file.read(r.record_bytes)))
+        assert fields["warc-record-id"] == f"<page:{r.page_id}>" and block.endswith(rows[r.page_id][2].encode())
+
+
 def test_loser_tree_merges_any_runs():
     rng = np.random.default_rng(4)
     for count in range(9):
