@@ -11,6 +11,7 @@ neighbours vote with their labels, weighted by similarity.
 from __future__ import annotations
 
 import operator
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -54,10 +55,9 @@ class NeighbourVote:
     prior: float
 
     @classmethod
-    def fit(cls, texts: list[str | None], labels: np.ndarray, dimensions: int = 64, neighbours: int = 5, seed: int = 7):
-        """Learn from labelled texts (labels 0 or 1); without any, all scores are 0.5."""
+    def fit(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int = 64, neighbours: int = 5, seed: int = 7):
+        """Learn from the term counts of labelled texts (labels 0 or 1); without any, all scores are 0.5."""
         labels = np.asarray(labels, np.float32)
-        counts = np.array([term_counts(t) for t in texts], np.float32).reshape(-1, _COLUMNS + 1)
         rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         weighted = _unit(np.sqrt(counts) * rarity)
         dimensions = min(dimensions, len(counts))
@@ -89,17 +89,23 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.DataFrame:
-    """At most ``per_label`` texts of each label, the same ones on every run.
+    """Packed term counts of at most ``per_label`` documents of each label, the same ones on every run.
 
-    Only ids and labels are ranked; texts are fetched for the chosen ids alone.
+    Only ids and labels are ranked. The chosen texts are counted where they lie,
+    so however long they are, a few kilobytes of each reach the Spark driver.
     """
     known = labels.select(F.col("doc_id").alias("id"), F.col("quality").cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1) & ~held_out(F.col("id"))).distinct()
     draws = [known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(per_label) for value in (0, 1)]
     chosen = draws[0].union(draws[1])
+
+    @F.pandas_udf("binary")
+    def counted(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: zlib.compress(term_counts(text).tobytes()))
+
     return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select(
-        "doc_id", "text", "label"
-    ).toPandas().sort_values(["doc_id", "label"]).drop_duplicates(["doc_id", "label"])
+        "doc_id", counted("text").alias("counts"), "label"
+    ).toPandas().sort_values(["doc_id", "label", "counts"]).drop_duplicates(["doc_id", "label"])
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> Column:
@@ -109,7 +115,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, per_label: int = 1500) ->
     ``labels.quality``, none of them held out (see :func:`held_out`).
     """
     sample = labelled_sample(docs, labels, per_label)
-    model = NeighbourVote.fit(sample["text"].tolist(), sample["label"].to_numpy())
+    counts = np.frombuffer(b"".join(map(zlib.decompress, sample["counts"])), np.float32).reshape(-1, _COLUMNS + 1)
+    model = NeighbourVote.fit(counts, sample["label"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

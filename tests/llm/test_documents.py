@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -108,6 +109,40 @@ def test_best_fit_takes_the_tightest_window():
     assert number.tolist() == [0, 1, 2, 2, 1, 3] and offset.tolist() == [0, 0, 0, 6, 7, 0]
 
 
+@pytest.mark.parametrize("window", [7, 64])
+def test_best_fit_equals_trying_every_window(window):
+    lengths = -np.sort(-np.random.default_rng(window).integers(1, window + 1, 300))
+    number, offset = packing.best_fit_decreasing(lengths, window)
+    rooms = []
+    for length in lengths.tolist():
+        fits = [(room, i) for i, room in enumerate(rooms) if room >= length]
+        if fits:
+            rooms[min(fits)[1]] -= length
+        else:
+            rooms.append(window - length)
+    used = np.bincount(number, weights=lengths)
+    assert sorted(window - used) == sorted(rooms)
+    for i in range(len(used)):  # pieces follow each other without gaps
+        mine = np.argsort(offset[number == i])
+        assert offset[number == i][mine].tolist() == [0, *np.cumsum(lengths[number == i][mine])[:-1]]
+
+
+def test_votes_equal_those_counted_one_by_one():
+    rng = np.random.default_rng(1)
+    words = [["red", "green", "blue", "grey"], ["one", "two", "three", "four"]]
+    texts = [" ".join(rng.choice(words[i % 2], 12)) for i in range(60)]
+    labels = np.array([i % 2 if i % 7 else 1 - i % 2 for i in range(60)])
+    model = quality.NeighbourVote.fit(np.array([quality.term_counts(t) for t in texts[:40]]), labels[:40], dimensions=8)
+    asked = [*texts[40:], "", "red green " * 300_000]
+    for text, score in zip(asked, model.scores(pd.Series(asked), block=7)):
+        place = (np.sqrt(quality.term_counts(text)) * model.rarity) @ model.axes
+        size = np.linalg.norm(place)
+        near = sorted(((float(v @ place) / size if size else 0.0, int(y)) for v, y in zip(model.vectors, labels)), reverse=True)[:5]
+        weights = [max(c, 0) ** 4 for c, _ in near]
+        expected = sum(w * y for w, (_, y) in zip(weights, near)) / sum(weights) if sum(weights) else labels[:40].mean()
+        assert score == pytest.approx(expected, abs=1e-3)
+
+
 def test_byte_vocabulary_is_read_from_its_definition(vocabulary):
     ids = packing.TextIds(vocabulary)
     for text in ["a  b", "it's 'sa  \n", "\xa0x\x85 y", "x\xb23 4\xbd", "a\x1fb", "\t\ta\r\n b"]:

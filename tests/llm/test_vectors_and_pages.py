@@ -222,8 +222,44 @@ def test_link_farms_are_blocked_however_many_they_are(spark):
     assert got.pop("paper.info") == "allow" and len(got) == 1504 and set(got.values()) == {"block"}
 
 
+def legal(order):
+    """System only first, user next after system, then user and assistant in turn; never the assistant first."""
+    talk = order[1:] if order[:1] == ("system",) else order
+    return all(role == ("user", "assistant")[i % 2] for i, role in enumerate(talk))
+
+
 def cheapest(roles):
-    """Least cost by trying every legal order of output turns."""
+    """Least cost of any repair: every choice of roles, merges and empty turns is tried and its outcome judged."""
+    known = ("system", "user", "assistant")
+    best = math.inf
+    for chosen in itertools.product(known, repeat=len(roles)):
+        relabels = sum(0 if new == old else 3 if old in known else 1 for new, old in zip(chosen, roles))
+        for before in itertools.product(("nothing", "merge", *known), repeat=len(roles)):
+            price = relabels + sum({"nothing": 0, "merge": 2}.get(way, 5) for way in before)
+            if price >= best:
+                continue
+            order = []
+            for role, way in zip(chosen, before):
+                if way == "merge":
+                    if order[-1:] != [role]:
+                        break
+                    continue
+                order += [role] if way == "nothing" else [way, role]
+            else:
+                if legal(tuple(order)):
+                    best = price
+    return best
+
+
+def test_repairs_cost_as_little_as_any_other():
+    rng = np.random.default_rng(12)
+    names = ["system", "user", "assistant", None, "bot"]
+    for roles in [[n] for n in names] + [[names[k] for k in rng.integers(0, 5, n)] for n in (2, 2, 3, 3, 3, 3, 4, 4)]:
+        assert chat_repair.piece_costs(roles)[chat_repair.START].min() == cheapest(roles)
+
+
+def least_cost(roles):
+    """Least cost by the library's own cost table, for conversations too long to try everything."""
     best = {3: 0}
     for role in roles:
         costs, _ = chat_repair.step_costs(role)
@@ -245,7 +281,7 @@ def test_conversations_are_repaired_at_least_cost(spark):
             mine = sorted((r for r in got if r.conv_id == c), key=lambda r: r.position)
             paid = sum(2 * (r.action == "merge") + 5 * (r.inserted is not None) for r in mine)
             paid += sum((3 if old in chat_repair.ROLES else 1) for r, old in zip(mine, roles) if r.role != old)
-            assert paid == cheapest(roles)
+            assert paid == least_cost(roles)
             whole = "".join(r.rendered for r in mine)
             order = [part.split("\n")[0] for part in whole.split("<|im_start|>")[1:]]
             assert whole.count("<|im_end|>\n") == len(order)
