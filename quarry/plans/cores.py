@@ -14,13 +14,15 @@ CONTRIBUTIONS = [PUSH, "PullRequestEvent"]
 def _supported(links: DataFrame, node: str, other: str, cores: DataFrame) -> DataFrame:
     """For every ``node``, the largest k such that k of its neighbours have a core of at least k.
 
-    Neighbours are counted by core before they are ordered, so a node has no more
-    rows than there are different cores among them.
+    Only cores above 1 are given and returned: any linked node has 1. Neighbours are
+    counted by core before they are ordered, so a node has no more rows than there are
+    different cores among them. ``cores`` is new in every round and is joined where it
+    lies; sending it to all executors would take it through the driver each time.
     """
-    counts = links.join(cores, other).groupBy(node, "core").agg(F.count(F.lit(1)).alias("n"))
+    counts = links.join(cores.hint("merge"), other).groupBy(node, "core").agg(F.count(F.lit(1)).alias("n"))
     deepest_first = Window.partitionBy(node).orderBy(F.desc("core"))
     as_deep = F.least("core", F.sum("n").over(deepest_first))
-    return counts.withColumn("k", as_deep).groupBy(node).agg(F.max("k").alias("core"))
+    return counts.withColumn("k", as_deep).groupBy(node).agg(F.max("k").alias("core")).where("core > 1")
 
 
 def collaboration_cores(events: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def collaboration_cores(events: DataFrame) -> DataFrame:
     links = events.where(F.col("type").isin(CONTRIBUTIONS)).select(F.col("actor.id").alias("account"), F.col("repo.id").alias("repository"))
     links = store(links.where("account is not null and repository is not null").distinct(), "contributions")
     degree = F.count(F.lit(1)).alias("core")
-    repositories = links.groupBy("repository").agg(degree)
+    repositories = links.groupBy("repository").agg(degree).where("core > 1")
     total = None
     while True:
         accounts = store(_supported(links, "account", "repository", repositories), "account-cores")
@@ -44,8 +46,8 @@ def collaboration_cores(events: DataFrame) -> DataFrame:
             break
         total = sums
     sides = [
-        links.groupBy(kind).agg(F.count(F.lit(1)).alias("links")).join(cores, kind).select(
-            F.lit(kind).alias("kind"), F.col(kind).alias("id"), "links", F.col("core").cast("bigint").alias("core")
+        links.groupBy(kind).agg(F.count(F.lit(1)).alias("links")).join(cores.hint("merge"), kind, "left").select(
+            F.lit(kind).alias("kind"), F.col(kind).alias("id"), "links", F.coalesce("core", F.lit(1)).cast("bigint").alias("core")
         )
         for kind, cores in (("account", accounts), ("repository", repositories))
     ]

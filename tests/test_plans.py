@@ -8,6 +8,7 @@ import pytest
 
 from quarry.plans import activity as A
 from quarry.plans import catalog as C
+from quarry.plans import cores
 from quarry.plans import ledger as L
 from quarry.plans import promotions as PR
 from quarry.plans import queries_activity as QA
@@ -82,3 +83,9 @@ def test_promotions_scan_the_ledger_twice(spark, sf0001):
     ledger = read_table(spark, sf0001, "purchases")
     for job in (PR.promotion_ledger, PR.new_gift_recipients):
         assert len(re.findall(r"FileScan parquet", _plan(job(ledger)))) == 2
+
+
+def test_cores_are_joined_without_sending_them_to_all_executors(spark):
+    links = spark.createDataFrame([(1, 2)], "account long, repository long")
+    found = spark.createDataFrame([(2, 2)], "repository long, core long")
+    assert "Broadcast" not in _plan(cores._supported(links, "account", "repository", found))
