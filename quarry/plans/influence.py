@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import store
@@ -29,37 +31,34 @@ def account_influence(events: DataFrame, damping: float = 0.85, tolerance: float
     that follow nobody spread theirs evenly over all, which changes every share
     alike and so needs no step of its own.
 
-    All that is still to come is a fixed multiple of what was handed on last, and
-    every account starts with 1: the steps end when the former is at most
-    ``tolerance``, which bounds the relative error of each account. Their number
-    grows with the logarithm of the number of accounts. Each step is
-    written to the shared folder, so the plan stays short and a lost executor repeats one step.
+    What an account received in all is 1 plus its part of what its fans received. So
+    only accounts that follow somebody take part in the steps, and all others are
+    worked out once at the end. Every account starts with 1: once none is handed more than
+    ``tolerance`` in a step, all that is still to come is at most that share of
+    each account's total, and the steps end. Each step is written to the shared folder,
+    so the plan stays short and a lost executor repeats one step. Its rows are joined where
+    they lie and never sent through the driver.
     """
     links = store(attention_links(events), "attention-links")
-    out = links.groupBy("fan").agg(F.count(F.lit(1)).alias("follows"))
-    weighted = store(
-        links.join(out, "fan").select("fan", "owner", (damping / F.col("follows")).alias("weight")), "weighted-links"
-    )
-    ends = links.select(F.col("owner").alias("login"), F.lit(1).alias("link")).unionByName(
-        out.select(F.col("fan").alias("login"), F.lit(0).alias("link"))
-    )
-    state = ends.groupBy("login").agg(F.sum("link").alias("followers")).select(
-        "login", "followers", F.lit(1.0).alias("received"), F.lit(1.0).alias("total")
-    )
+    out = links.groupBy("fan").agg((damping / F.count(F.lit(1))).alias("weight"))
+    weighted = store(links.join(out.hint("merge"), "fan"), "weighted-links")
+    fans = out.select("fan", F.lit(1.0).alias("received"))
+    between_fans = store(weighted.join(fans.select(F.col("fan").alias("owner")).hint("merge"), "owner", "left_semi"), "links-between-fans")
+    received = store(fans, "influence")
+    steps = [received]
+    while (received.agg(F.max("received")).first()[0] or 0.0) > tolerance:
+        received = store(_pass_on(received, between_fans).withColumnRenamed("owner", "fan"), "influence")
+        steps.append(received)
+    totals = reduce(DataFrame.union, steps).groupBy("fan").agg(F.sum("received").alias("received"))
+    ends = _pass_on(totals, weighted, F.count(F.lit(1)).alias("followers")).select(F.col("owner").alias("login"), "followers", "received")
+    ends = ends.union(fans.select("fan", F.lit(0), F.lit(0.0)))
+    state = ends.groupBy("login").agg(F.sum("followers").alias("followers"), (F.sum("received") + 1).alias("total"))
     state = store(state, "influence")
-    while (state.agg(F.sum("received")).first()[0] or 0.0) * damping / (1 - damping) > tolerance:
-        state = store(_pass_on(state, weighted), "influence")
     everything = state.agg(F.sum("total")).scalar()
     return state.select("login", "followers", (F.col("total") / everything).alias("influence"))
 
 
-def _pass_on(state: DataFrame, weighted: DataFrame) -> DataFrame:
-    """One step: every account hands what it last received to those it follows."""
-    active = state.where("received > 0").select(F.col("login").alias("fan"), "received")
-    handed = weighted.join(active, "fan").groupBy(F.col("owner").alias("login")).agg(
-        F.sum(F.col("weight") * F.col("received")).alias("handed")
-    )
-    received = F.coalesce("handed", F.lit(0.0))
-    return state.join(handed, "login", "left").select(
-        "login", "followers", received.alias("received"), (F.col("total") + received).alias("total")
-    )
+def _pass_on(received: DataFrame, weighted: DataFrame, *more: Column) -> DataFrame:
+    """What each ``owner`` is handed when every fan passes on what it ``received``."""
+    handed = F.sum(F.col("weight") * F.col("received")).alias("received")
+    return weighted.join(received.hint("merge"), "fan").groupBy("owner").agg(handed, *more)

@@ -8,7 +8,7 @@ import pytest
 
 from quarry.plans import activity as A
 from quarry.plans import catalog as C
-from quarry.plans import cores
+from quarry.plans import cores, influence
 from quarry.plans import ledger as L
 from quarry.plans import promotions as PR
 from quarry.plans import queries_activity as QA
@@ -89,3 +89,9 @@ def test_cores_are_joined_without_sending_them_to_all_executors(spark):
     links = spark.createDataFrame([(1, 2)], "account long, repository long")
     found = spark.createDataFrame([(2, 2)], "repository long, core long")
     assert "Broadcast" not in _plan(cores._supported(links, "account", "repository", found))
+
+
+def test_influence_is_passed_on_without_sending_it_to_all_executors(spark):
+    weighted = spark.createDataFrame([("a", "b", 0.5)], "fan string, owner string, weight double")
+    received = spark.createDataFrame([("a", 1.0)], "fan string, received double")
+    assert "Broadcast" not in _plan(influence._pass_on(received, weighted))
