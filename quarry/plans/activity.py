@@ -403,50 +403,35 @@ def actor_sessions(events: DataFrame, gap_minutes: int = 30, piece_hours: int =
     A window partitioned by login would give the automation account's share
     of the archive to one task. Instead each login's events are cut into
     pieces of ``piece_hours`` of event time (a key computed from the data, so
-    the cut is the same on every recomputation) and the rows are shuffled
-    once by (login, piece); de-duplication and the in-piece ordering reuse
-    that partitioning. A small table of one row per piece carries what a
-    piece needs from the earlier ones -- the previous piece's last time and
-    the number of sessions opened before it -- and joins back once.
+    the cut is the same on every recomputation) and the rows are shuffled and sorted
+    once by (login, piece). Each piece is summed up at once as its bursts, of which
+    it has few however many events it holds; bursts that no idle gap parts are then joined up.
     """
     gap = gap_minutes * 60_000_000
     t = F.unix_micros("created_at")
-    ev = (
-        events.where(F.col("actor.login").isNotNull())
-        .select(
-            F.col("actor.login").alias("login"),
-            F.floor(t / F.lit(piece_hours * 3_600_000_000)).alias("piece"),
-            "event_id",
-            "created_at",
-            "type",
-        )
-        .repartition("login", "piece")
-        .distinct()
-        .withColumn("t", F.unix_micros("created_at"))
-    )
-    in_piece = Window.partitionBy("login", "piece").orderBy("t", "event_id")
-    x = ev.withColumn("prev_t", F.lag("t").over(in_piece))
-    inner_open = (F.col("prev_t").isNotNull() & (F.col("t") - F.col("prev_t") > F.lit(gap))).cast("long")
-    x = x.withColumn("inner_open", inner_open)
-    pieces = x.groupBy("login", "piece").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.sum("inner_open").alias("inner_opens")
+    piece = F.floor(t / F.lit(piece_hours * 3_600_000_000)).alias("piece")
+    rows = events.where(F.col("actor.login").isNotNull() & F.col("created_at").isNotNull()).select(
+        F.col("actor.login").alias("login"), piece, "event_id", "created_at", "type"
     )
-    by_piece = Window.partitionBy("login").orderBy("piece")
-    carry = F.lag("last_t").over(by_piece)
-    pieces = pieces.withColumn("first_open", (carry.isNull() | (F.col("first_t") - carry > F.lit(gap))).cast("long"))
-    opened_before = F.sum(F.col("first_open") + F.col("inner_opens")).over(
-        by_piece.rowsBetween(Window.unboundedPreceding, -1)
+    in_piece = Window.partitionBy("login", "piece").orderBy("created_at", "event_id", "type")
+    event = F.struct("created_at", "event_id", "type")
+    rows = rows.withColumn("last", F.lag(event).over(in_piece))
+    idle = F.coalesce(t - F.unix_micros("last.created_at") > F.lit(gap), F.lit(False)).cast("long")
+    rows = rows.select("*", F.sum(idle).over(in_piece).alias("burst"), (~event.eqNullSafe(F.col("last"))).alias("new"))
+    bursts = rows.groupBy("login", "piece", "burst").agg(
+        F.min("created_at").alias("start"),
+        F.max("created_at").alias("end"),
+        F.count_if("new").alias("events"),
+        F.count_if(F.col("new") & (F.col("type") == F.lit(PUSH))).alias("pushes"),
     )
-    pieces = pieces.select("login", "piece", "first_open", F.coalesce(opened_before, F.lit(0)).alias("before"))
-    x = x.join(pieces, ["login", "piece"])
-    opens = F.when(F.col("prev_t").isNull(), F.col("first_open")).otherwise(F.col("inner_open"))
-    x = x.withColumn("opens", opens)
-    x = x.withColumn("session", F.col("before") + F.sum("opens").over(in_piece.rowsBetween(Window.unboundedPreceding, 0)))
-    return x.groupBy("login", "session").agg(
-        F.min("created_at").alias("session_start"),
-        F.max("created_at").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("type") == F.lit(PUSH)).alias("pushes"),
+    by_time = Window.partitionBy("login").orderBy("start")
+    opens = F.coalesce(F.unix_micros("start") - F.unix_micros(F.lag("end").over(by_time)) > F.lit(gap), F.lit(True)).cast("long")
+    sessions = bursts.withColumn("opens", opens).withColumn("session", F.sum("opens").over(by_time))
+    return sessions.groupBy("login", "session").agg(
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.sum("pushes").alias("pushes"),
     )
 
 

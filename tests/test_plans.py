@@ -95,3 +95,7 @@ def test_influence_is_passed_on_without_sending_it_to_all_executors(spark):
     weighted = spark.createDataFrame([("a", "b", 0.5)], "fan string, owner string, weight double")
     received = spark.createDataFrame([("a", 1.0)], "fan string, received double")
     assert "Broadcast" not in _plan(influence._pass_on(received, weighted))
+
+
+def test_sessions_take_the_events_once(spark, sf0001):
+    assert "Join" not in _plan(QA.actor_sessions(spark, sf0001))
