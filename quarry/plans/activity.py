@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import archive_file_rank, archive_file_start, utc_date, utc_hour
 from quarry.operators.joins import bounded_broadcast, semi_join
+from quarry.session import store
 from quarry.sources.members import clean_members
 
 PUSH = "PushEvent"
@@ -246,16 +247,18 @@ FROM repo_events GROUP BY 1, 2
 def dedup_events(events: DataFrame) -> DataFrame:
     """Each event once, as found in the earliest archive file that holds it.
 
-    ``min_by`` is a partial aggregate: repeats inside one input split collapse
-    before the shuffle on ``event_id``. Copies whose file name names no hour
-    come last.
+    Only ids are shuffled to find the repeated ones. All other rows stay where they
+    are, so no task has to hold or sort whole rows of its input; with more repeated ids than
+    can be sent to every task, rows are shuffled too. Copies whose file name names
+    no hour come last.
     """
     cols = events.columns
     place = F.coalesce(archive_file_rank(F.col("archive_file")).cast("bigint"), F.lit(2**62))
-    best = events.groupBy("event_id").agg(
-        F.min_by(F.struct(*cols), place).alias("row")
-    )
-    return best.select("row.*")
+    ids = events.select(F.col("event_id").alias("repeated")).repartition("repeated").groupBy("repeated")
+    repeated = bounded_broadcast(store(ids.agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("repeated"), "repeated-events"), 4_000_000)
+    same = F.col("event_id").eqNullSafe(F.col("repeated"))
+    copies = events.join(repeated, same, "left_semi").groupBy("event_id").agg(F.min_by(F.struct(*cols), place).alias("row"))
+    return events.join(repeated, same, "left_anti").union(copies.select("row.*"))
 
 
 DEDUP_REPO_EVENTS_SQL = """

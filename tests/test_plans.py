@@ -99,3 +99,11 @@ def test_influence_is_passed_on_without_sending_it_to_all_executors(spark):
 
 def test_sessions_take_the_events_once(spark, sf0001):
     assert "Join" not in _plan(QA.actor_sessions(spark, sf0001))
+
+
+def test_single_events_are_kept_where_they_lie(spark, sf0001):
+    events = read_table(spark, sf0001, "repo_events")
+    plan = _plan(A.dedup_events(events))
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", plan)
+    copies = events.limit(5).union(events.limit(5))
+    assert A.dedup_events(copies).count() == copies.select("event_id").distinct().count()
