@@ -20,6 +20,7 @@ from quarry.functions.time import archive_file_rank, parse_date
 from quarry.operators.joins import bounded_broadcast
 from quarry.plans.activity import dedup_events
 from quarry.plans.promotions import LEDGER_OUT, sales_and_gifts
+from quarry.session import store
 from quarry.sources.events import classify_event_lines
 from quarry.sources.members import clean_members
 from quarry.sources.schemas import EVENT_ROW_SCHEMA, LEDGER_SCHEMA, REPO_EVENT_SCHEMA
@@ -247,14 +248,16 @@ def stream_event_dedup(
     Within a batch the copy from the earliest archive file passes, whatever
     number of files a batch takes; ids that earlier batches passed are then
     dropped. Re-deliveries may come arbitrarily late, so the ids of all earlier
-    batches are read, and nothing else of them. A batch that is run again
+    batches are read, and nothing else of them; they are compared with the ids of the
+    batch, whose whole rows need no shuffle. A batch that is run again
     replaces its own output.
     """
 
     def pass_first(batch: DataFrame, batch_id: int) -> None:
         passed = _read_batches(batch.sparkSession, sink, "event_id bigint, batch_id bigint")
         earlier = passed.where(F.col("batch_id") < batch_id).select("event_id")
-        new = dedup_events(batch).join(earlier, "event_id", "left_anti").select(*REPO_EVENT_SCHEMA.fieldNames())
+        again = store(batch.select("event_id").join(earlier, "event_id", "left_semi").distinct(), "passed-events")
+        new = dedup_events(batch).join(bounded_broadcast(again, 4_000_000), "event_id", "left_anti").select(*REPO_EVENT_SCHEMA.fieldNames())
         new.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     events = _read(spark, source, REPO_EVENT_SCHEMA, files_per_batch)
