@@ -8,7 +8,7 @@ import pytest
 
 from quarry.plans import activity as A
 from quarry.plans import catalog as C
-from quarry.plans import cores, influence
+from quarry.plans import cores, influence, mining
 from quarry.plans import ledger as L
 from quarry.plans import promotions as PR
 from quarry.plans import queries_activity as QA
@@ -107,3 +107,11 @@ def test_single_events_are_kept_where_they_lie(spark, sf0001):
     assert re.search(r"BroadcastHashJoin .*LeftAnti", plan)
     copies = events.limit(5).union(events.limit(5))
     assert A.dedup_events(copies).count() == copies.select("event_id").distinct().count()
+
+
+def test_pairs_and_scores_are_summed_up_without_sending_them(spark, sf0001):
+    bought = mining.baskets(read_table(spark, sf0001, "purchases"))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*product_b", _plan(mining.frequent_pairs_in(bought, 2)))
+    companions = spark.createDataFrame([(1, 2, 1.5)], "product_id bigint, candidate bigint, lift double")
+    scores = _plan(mining.companion_scores(bought.select("customer_id", "product_id").distinct(), companions))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*(candidate|customer_id#\d+L?, product_id)", scores.split("Union")[0])
