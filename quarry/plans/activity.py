@@ -250,11 +250,12 @@ def dedup_events(events: DataFrame) -> DataFrame:
     Only ids are shuffled to find the repeated ones. All other rows stay where they
     are, so no task has to hold or sort whole rows of its input; with more repeated ids than
     can be sent to every task, rows are shuffled too. Copies whose file name names
-    no hour come last.
+    no hour come last. A caller that keeps ``events.select("event_id")`` in memory
+    spares the reading of the ids.
     """
     cols = events.columns
     place = F.coalesce(archive_file_rank(F.col("archive_file")).cast("bigint"), F.lit(2**62))
-    ids = events.select(F.col("event_id").alias("repeated")).repartition("repeated").groupBy("repeated")
+    ids = events.select("event_id").withColumnRenamed("event_id", "repeated").repartition("repeated").groupBy("repeated")
     repeated = bounded_broadcast(store(ids.agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("repeated"), "repeated-events"), 4_000_000)
     same = F.col("event_id").eqNullSafe(F.col("repeated"))
     copies = events.join(repeated, same, "left_semi").groupBy("event_id").agg(F.min_by(F.struct(*cols), place).alias("row"))

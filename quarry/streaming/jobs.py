@@ -236,6 +236,13 @@ def stream_member_push_totals(
     return rankings.where(F.col("batch_id") == newest).select("login", "count")
 
 
+def _passed_within(sink: str, ids: DataFrame, batch_id: int) -> DataFrame:
+    """Event ids in ``sink`` from before ``batch_id``, from the smallest to the largest of ``ids``."""
+    lowest, highest = ids.agg(F.min("event_id"), F.max("event_id")).first()
+    passed = _read_batches(ids.sparkSession, sink, "event_id bigint, batch_id bigint")
+    return passed.where((F.col("batch_id") < batch_id) & F.col("event_id").between(lowest, highest)).select("event_id")
+
+
 def stream_event_dedup(
     spark: SparkSession,
     source: str,
@@ -247,17 +254,19 @@ def stream_event_dedup(
 
     Within a batch the copy from the earliest archive file passes, whatever
     number of files a batch takes; ids that earlier batches passed are then
-    dropped. Re-deliveries may come arbitrarily late, so the ids of all earlier
-    batches are read, and nothing else of them; they are compared with the ids of the
-    batch, whose whole rows need no shuffle. A batch that is run again
-    replaces its own output.
+    dropped. Re-deliveries may come arbitrarily late, so every earlier batch counts,
+    but only ids between the smallest and the largest of this batch can be among its own.
+    Archives number events as they happen, so Parquet's statistics spare most of the
+    earlier files. Ids are compared with ids, and whole rows need no shuffle.
+    A batch that is run again replaces its own output.
     """
 
     def pass_first(batch: DataFrame, batch_id: int) -> None:
-        passed = _read_batches(batch.sparkSession, sink, "event_id bigint, batch_id bigint")
-        earlier = passed.where(F.col("batch_id") < batch_id).select("event_id")
-        again = store(batch.select("event_id").join(earlier, "event_id", "left_semi").distinct(), "passed-events")
-        new = dedup_events(batch).join(bounded_broadcast(again, 4_000_000), "event_id", "left_anti").select(*REPO_EVENT_SCHEMA.fieldNames())
+        ids = batch.select("event_id").persist()  # read once, also for dedup_events
+        again = store(ids.join(_passed_within(sink, ids, batch_id), "event_id", "left_semi").distinct(), "passed-events")
+        firsts = dedup_events(batch)
+        ids.unpersist()
+        new = firsts.join(bounded_broadcast(again, 4_000_000), "event_id", "left_anti").select(*REPO_EVENT_SCHEMA.fieldNames())
         new.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     events = _read(spark, source, REPO_EVENT_SCHEMA, files_per_batch)

@@ -109,6 +109,23 @@ def test_single_events_are_kept_where_they_lie(spark, sf0001):
     assert A.dedup_events(copies).count() == copies.select("event_id").distinct().count()
 
 
+def test_ids_kept_in_memory_are_not_read_again_to_find_repeats(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(1, "2026-03-14-1.json.gz"), (1, "2026-03-14-0.json.gz"), (2, "x")]).map(counted)
+    events = spark.createDataFrame(rows, "event_id long, archive_file string")
+    ids = events.select("event_id").persist()
+    assert (ids.count(), read.value) == (3, 3)
+    found = A.dedup_events(events)
+    assert read.value == 3
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "2026-03-14-0.json.gz"), (2, "x")]
+    ids.unpersist()
+
+
 def test_pairs_and_scores_are_summed_up_without_sending_them(spark, sf0001):
     bought = mining.baskets(read_table(spark, sf0001, "purchases"))
     assert not re.search(r"Exchange hashpartitioning\([^)]*product_b", _plan(mining.frequent_pairs_in(bought, 2)))

@@ -109,6 +109,28 @@ def test_event_dedup_restart(spark):
     assert {r.event_id: r.archive_file for r in out.collect()} == firsts
 
 
+def test_event_dedup_with_events_that_have_no_id(spark):
+    # Made-up files: events without an id count as copies within a batch, not across batches.
+    day = dt.datetime(2026, 3, 14, tzinfo=UTC)
+    ids = [[None, None, 5], [None], [5, 2, None, 2], [9, 5]]
+    files = [(f"2026-03-14-{h}.json.gz", [_event(i, "PushEvent", "a", day, "") for i in found]) for h, found in enumerate(ids)]
+    root = scratch_path(spark, "t_stream_dedup_odd")
+    _write(spark, f"{root}/src", files)
+    out = jobs.stream_event_dedup(spark, f"{root}/src", f"{root}/sink", f"{root}/ckpt", files_per_batch=1)
+    got = sorted((r.archive_file, r.event_id or 0) for r in out.collect())
+    assert got == [(files[h][0], i) for h, i in [(0, 0), (0, 5), (1, 0), (2, 0), (2, 2), (3, 9)]]
+
+
+def test_event_dedup_skips_earlier_files_by_their_ids(spark):
+    sink = scratch_path(spark, "t_stream_passed")
+    for batch_id in range(3):
+        spark.range(10 * batch_id, 10 * batch_id + 10).toDF("event_id").write.parquet(f"{sink}/batch_id={batch_id}")
+    earlier = jobs._passed_within(sink, spark.createDataFrame([(8,), (None,), (12,)], "event_id long"), 2)
+    assert sorted(r.event_id for r in earlier.collect()) == [8, 9, 10, 11, 12]
+    plan = earlier._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(event_id,8), LessThanOrEqual(event_id,12)" in plan
+
+
 def test_member_totals_complete_after_restart(spark):
     files = _files()
     root = scratch_path(spark, "t_stream_members")
