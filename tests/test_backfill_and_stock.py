@@ -7,10 +7,12 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import backfill as B
 from quarry.plans import stock
 from quarry.session import read_table
+from quarry.sources.events import json_object, nested_events, parsed_in_list
 from quarry.sources.schemas import LEDGER_SCHEMA, REPO_EVENT_SCHEMA
 from tests.oracle import assert_matches_sql, duck
 
@@ -66,6 +68,22 @@ def test_archive_backfill_takes_the_earliest_copy_and_right_fields_only(spark, t
     assert B.backfill(B.missing_events, lines, archive, str(tmp_path)).isEmpty()
 
 
+def test_each_archive_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([("2026-03-14-9.json.gz", event("1"))], LINE)
+    plan = nested_events(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson(") == 1
+
+
+def test_only_a_single_json_object_counts(spark):
+    # Made-up lines, some of them deliberately wrong.
+    right = ['{"a":1}', ' \t{"a":1}\r\n', "{}"]
+    wrong = ['[{"a":1}]', '"{"', "1", "null", '{"a":1}{', '{"a":1},2', '\u00a0{"a":1}', '{"a":', " ", "", None]
+    line = F.col("line")
+    rows = spark.createDataFrame([(text,) for text in right + wrong], "line string").select("line", parsed_in_list(line).alias("listed"))
+    for found in (json_object(line), json_object(line, F.col("listed"))):
+        assert [r.line for r in rows.where(found.isNotNull()).collect()] == right
+
+
 def sales(spark, rows):
     return spark.createDataFrame([(d.isoformat(), p, q) for d, p, q in rows], "tx_date string, product_id long, quantity double")
 
