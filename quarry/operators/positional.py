verify_copy_by_position: read both tables once and place their rows together

Symptom: verify_copy_by_position read the original and the copy twice each, first to count and then to compare, and ran every later step once per table.
Evidence: On 1.82 million ledger rows it read 9.1 million rows and shuffled 456 MB: each table was counted, grouped, sorted and summed up alone, and then joined with the other.
Fix: Both tables are grouped together, with the number of copies on each side, which gives the row counts too and needs no join. Positions are summed up over numbered rows, without the columns that they were sorted by.
Effect: at 1 GB of input CPU 1011 -> 864 s, shuffle 4.61 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.79 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4569 -> 3665 s, shuffle 26.06 -> 10.24 GB, spill 5.39 -> 4.95 GB, read 19.23 -> 10.90 GB, longest task 46 -> 59 s, peak JVM execution memory of a task 671 -> 839 MB; with hot keys, at 1 GB of input CPU 1180 -> 868 s, shuffle 4.52 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.77 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -59,27 +59,30 @@ def with_row_index(
 
 
 def with_running_total(
-    df: DataFrame, order: list[Column], weight: str, out_col: str, partitions: int | None = None
+    df: DataFrame, order: list[Column], weights: dict[str, str], keep: list[str] | None = None, partitions: int | None = None
 ) -> DataFrame:
-    """Add the sum of ``weight`` over all rows before each row in the order ``order``.
-
-    The ordering should be unique (for example one row per distinct value
-    with its multiplicity as the weight). Rows are range-partitioned, summed
-    within each partition, and each partition adds the totals of the earlier
-    ones from a one-row-per-partition table.
+    """Add sums over all rows before each row in the order ``order``.
+
+    ``weights`` names the column to sum up for each new column; of the others, those
+    in ``keep`` are returned, by default all. The ordering should be unique (for
+    example one row per distinct value with its multiplicity as the weight).
+    Rows are range-partitioned, sorted and numbered, so that only numbers and weights
+    are needed to sum up within each partition, and each partition adds the
+    totals of the earlier ones from a one-row-per-partition table.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = _pin(df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()))
-    inside = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("__local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-    totals = local.groupBy("__part").agg(F.sum(weight).alias("__total"))
+    kept = df.columns if keep is None else keep
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    numbered = ranged.select(*dict.fromkeys([*kept, *weights.values()]), F.monotonically_increasing_id().alias("__mid"))
+    tagged = _pin(numbered).withColumn("__part", F.shiftright(F.col("__mid"), _LOCAL_BITS))
+    inside = Window.partitionBy("__part").orderBy("__mid").rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.select("*", *[F.coalesce(F.sum(w).over(inside), F.lit(0)).alias(f"__local_{c}") for c, w in weights.items()])
+    totals = tagged.groupBy("__part").agg(*[F.sum(w).alias(f"__total_{c}") for c, w in weights.items()])
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__part", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
+    offsets = totals.select("__part", *[F.coalesce(F.sum(f"__total_{c}").over(before), F.lit(0)).alias(f"__offset_{c}") for c in weights])
     # ``offsets`` has one row per range partition.
     out = local.join(F.broadcast(offsets), "__part")
-    return out.withColumn(out_col, (F.col("__offset") + F.col("__local")).cast("long")).drop(
-        "__part", "__local", "__offset"
-    )
+    return out.select(*kept, *[(F.col(f"__offset_{c}") + F.col(f"__local_{c}")).cast("long").alias(c) for c in weights])
 
 
 def with_group_row_index(

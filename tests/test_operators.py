@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.time import hour_of_day, sale_timestamp
 from quarry.operators.aggregates import histogram_edges, histogram_equal_width, summary_stats
-from quarry.operators.positional import even_batches, pad_zip_groups, with_row_index, zip_by_position
+from quarry.operators.positional import even_batches, pad_zip_groups, with_row_index, with_running_total, zip_by_position
 from quarry.operators.sampling import sample_exact, sample_fraction, sample_fraction_replace
 from quarry.plans.profiling import client_ids, divisible_id_pairs
 
@@ -141,6 +142,43 @@ def test_verify_copy_counts_mismatched_positions(spark):
     assert verify_copy_by_position(a, c).first().mismatches == brute(a, c)
 
 
+def test_running_totals_over_several_partitions(spark):
+    rows = [(k, f"v{k}", k % 5, 1) for k in range(200)]
+    df = spark.createDataFrame(rows, "k int, v string, a int, b int").repartition(7)
+    got = with_running_total(df, [F.col("k").desc()], {"before_a": "a", "before_b": "b"}, partitions=6)
+    assert got.columns == ["k", "v", "a", "b", "before_a", "before_b"]
+    want = [(*r, sum(x[2] for x in rows[r[0] + 1 :]), 199 - r[0]) for r in rows]
+    assert sorted(tuple(r) for r in got.collect()) == want
+    few = with_running_total(df, [F.col("k").desc()], {"before_b": "b"}, keep=["k"])
+    assert sorted(tuple(r) for r in few.collect()) == [(r[0], r[5]) for r in want]
+
+
+def test_verify_copy_reads_each_table_once(spark):
+    from quarry.plans.publish import verify_copy_by_position
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    # Made-up rows, one of them twice and one without values.
+    rows = [(1, "x"), (1, "x"), (None, None), (2, "y")]
+    a, b = (spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "n int, start string") for _ in range(2))
+    assert tuple(verify_copy_by_position(a, b).first()) == (4, 0)
+    assert read.value == 8
+
+
+def test_verify_copy_of_empty_and_unequal_tables(spark):
+    from quarry.plans.publish import verify_copy_by_position
+
+    none, one = spark.createDataFrame([], "k int"), spark.createDataFrame([(None,)], "k int")
+    assert tuple(verify_copy_by_position(none, none).first()) == (0, 0)
+    assert tuple(verify_copy_by_position(one, one).first()) == (1, 0)
+    with pytest.raises(ValueError, match="1 rows against 0"):
+        verify_copy_by_position(one, none)
+
+
 def test_cluster_settings_scale_with_input():
     from quarry.session import cluster_settings
 
